@@ -125,3 +125,15 @@ def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str],
         results.append(F.coalesce(F.col(f"_lf{i}"), F.col(f"_cf{i}")).alias(name))
     keep = [c for c in blocked.columns]
     return out.select(*keep, *results)
+
+
+def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str,
+                blocks: int | None = None, start: int = 1) -> DataFrame:
+    """Adds ``name``: the position of each row within its key, in ``order``, from ``start``.
+
+    ``order`` must be unique within a key.  Runs as a balanced ordered scan, so
+    one key holding a large share of the rows is spread over several tasks.
+    """
+    blocked = range_blocks(df, keys, order, blocks)
+    scanned = ordered_scan(blocked, keys, order, counts={name: F.lit(True)})
+    return scanned.withColumn(name, (F.col(name) + F.lit(start)).cast("int")).drop("_block")

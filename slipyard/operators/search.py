@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipyard.functions.paths import page_order
+from slipyard.operators.ordered import row_numbers
 from slipyard.functions.text import contains_literal, contains_pattern, search_term
 
 NOTE_COLUMNS = ["note_id", "note_number", "supplier_name", "received_on", "entered_at"]
@@ -183,18 +184,17 @@ def notes_without_pages(notes: DataFrame, attachments: DataFrame) -> DataFrame:
     return notes.join(attachments.select("note_id"), "note_id", "left_anti")
 
 
-def number_pages(attachments: DataFrame) -> DataFrame:
+def number_pages(attachments: DataFrame, blocks: int | None = None) -> DataFrame:
     """Adds ``page_number`` (from 1) and ``page_label`` within each note.
 
     Pages are ordered by page order, then path, then attachment id; identical
-    repeated rows get consecutive numbers.  The window is partitioned by note:
-    a note holds its own pages only, so each group is small.
+    repeated rows get consecutive numbers.  The numbering is a balanced ordered
+    scan, so a note id holding a very large number of rows is not one task.
     """
-    w = Window.partitionBy("note_id").orderBy(
-        page_order("page_index", "storage_path").asc(), F.col("storage_path").asc(),
-        F.col("attachment_id").asc())
-    return (attachments
-            .withColumn("page_number", F.row_number().over(w).cast("int"))
+    ordered = with_page_order(attachments)
+    numbered = row_numbers(ordered, ["note_id"], ["page_order", "storage_path", "attachment_id"],
+                           "page_number", blocks)
+    return (numbered.drop("page_order")
             .withColumn("page_label", F.concat(F.lit("Page "), F.col("page_number").cast("string"))))
 
 
