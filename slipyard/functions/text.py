@@ -12,6 +12,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from slipyard.session import ship_by_value
+
+ship_by_value(__name__)
 
 # The characters Python's str.strip() removes (those for which str.isspace() is
 # true): U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028,

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slipyard.functions.images import is_complete_jpeg, jpeg_problem
+from slipyard.session import ship_by_value
+
+ship_by_value(__name__)
 
 # An analyzer factory returns a function from page bytes to a JSON-serialisable
 # dict of findings; it is called once per task so that clients are reused.

@@ -9,6 +9,7 @@ session with none configured falls back to a fresh local folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -52,3 +53,14 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> None:
     """Create a local folder (used only for paths on a local or mounted file system)."""
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value rather than by import.
+
+    Functions that run inside tasks (Arrow mappers, pandas UDFs, state
+    functions) then need only PySpark, pandas and PyArrow on the workers, so a
+    session works whether or not this package is installed on every executor.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -27,6 +27,9 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
+from slipyard.session import ship_by_value
+from slipyard.sources.fs import resolve
+
 SCHEMA = ("file_name string, path string, length bigint, modified_at timestamp, "
           "content binary")
 FORMAT = "slipyard_landing"
@@ -36,8 +39,7 @@ FILES_PER_PARTITION = 64
 def _list(folder: str) -> list[tuple[int, str, str, int]]:
     """(mtime_ns, name, path, size) of the visible files in a folder, sorted."""
     from pyarrow import fs as pafs
-    fs, base = (pafs.FileSystem.from_uri(folder) if "://" in folder
-                else (pafs.LocalFileSystem(), folder))
+    fs, base = resolve(folder)
     infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True, recursive=False))
     out = []
     for info in infos:
@@ -60,8 +62,7 @@ def _partitions(files: list[tuple[int, str, str, int]], per: int) -> list[_Files
 
 
 def _read(partition: _Files, folder: str) -> Iterator[tuple]:
-    from pyarrow import fs as pafs
-    fs = pafs.FileSystem.from_uri(folder)[0] if "://" in folder else pafs.LocalFileSystem()
+    fs, _ = resolve(folder)
     for name, path in partition.files:
         info = fs.get_file_info(path)
         with fs.open_input_stream(path) as f:
@@ -136,5 +137,11 @@ class LandingFiles(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make the ``slipyard_landing`` format available in this session."""
+    """Make the ``slipyard_landing`` format available in this session.
+
+    The source runs in Python workers, including the one that plans a stream.
+    Its module is pickled by value, so those workers need only PySpark and
+    PyArrow, not this package.
+    """
+    ship_by_value(__name__)
     spark.dataSource.register(LandingFiles)
