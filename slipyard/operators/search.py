@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slipyard.functions.paths import page_order
 from slipyard.operators.ordered import row_numbers
@@ -108,18 +109,49 @@ def pages_of(attachments: DataFrame, notes: DataFrame, bounded: int | None = Non
     return attachments.join(ids, "note_id", "left_semi")
 
 
+def top_notes(notes: DataFrame, supplier: str | None, number: str | None, limit: int,
+              literal: bool = False) -> DataFrame:
+    """The ranked latest matching notes, computed once and held as a small local frame.
+
+    At most ``limit`` rows reach the driver: the top-k is a distributed
+    ``TakeOrderedAndProject`` and only its result is collected.  Holding it
+    locally lets the page lookup use a literal ``IN`` list, which Parquet can
+    use to skip row groups of the attachment table, and avoids evaluating the
+    top-k a second time for the join.
+    """
+    if limit is None or limit <= 0 or limit > BROADCAST_LIMIT:
+        raise ValueError(f"limit must be between 1 and {BROADCAST_LIMIT}")
+    matches = filter_notes(notes.select(*NOTE_COLUMNS), supplier, number, literal)
+    rows = matches.orderBy(*latest_order()).limit(limit).collect()
+    spark = notes.sparkSession
+    ranked = [(i + 1, *r) for i, r in enumerate(rows)]
+    schema = T.StructType([T.StructField("rank", T.IntegerType()), *matches.schema.fields])
+    return spark.createDataFrame(ranked, schema)
+
+
 def search_notes(notes: DataFrame, attachments: DataFrame, supplier: str | None = None,
-                 number: str | None = None, limit: int = 50, literal: bool = False) -> DataFrame:
+                 number: str | None = None, limit: int = 50, literal: bool = False,
+                 collect_top: bool = False) -> DataFrame:
     """The latest ``limit`` matching notes, each with its page paths and count.
 
     Columns: rank, note_id, note_number, supplier_name, received_on,
     page_paths, page_count.  A note without pages has an empty list and 0.
     Attachments whose note is unknown never appear.
+
+    With ``collect_top`` the top-k is computed first and its note ids are
+    pushed into the attachment scan (see :func:`top_notes`); otherwise the whole
+    search stays one lazy plan, with the ids broadcast to a semi join.
     """
-    ranked = latest_notes(
-        filter_notes(notes.select(*NOTE_COLUMNS), supplier, number, literal), limit
-    )
-    paths = collect_page_paths(pages_of(attachments, ranked, bounded=limit))
+    if collect_top:
+        ranked = top_notes(notes, supplier, number, limit, literal)
+        ids = [r.note_id for r in ranked.select("note_id").collect()]
+        pages = attachments.where(F.col("note_id").isin(ids))
+    else:
+        ranked = latest_notes(
+            filter_notes(notes.select(*NOTE_COLUMNS), supplier, number, literal), limit
+        )
+        pages = pages_of(attachments, ranked, bounded=limit)
+    paths = collect_page_paths(pages)
     if limit <= BROADCAST_LIMIT:
         paths = F.broadcast(paths)
     joined = ranked.join(paths, "note_id", "left")

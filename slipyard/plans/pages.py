@@ -68,15 +68,16 @@ def view_search_pages(spark: SparkSession, tables_dir: str,
                       number: str | None = NUMBER_TERM, limit: int = LIMIT) -> DataFrame:
     """Every page of the notes a search returns, numbered and labelled, with its bytes.
 
-    The search keeps at most ``limit`` notes, so only their pages are looked
-    up in the page store, by path.  A missing file gives NULL content and an
+    The search keeps at most ``limit`` notes, so their ids and then their page
+    paths are passed to the scans as literal lists; only those pages are
+    looked up in the page store.  A missing file gives NULL content and an
     error on its own row.
     """
     notes = tables.scan_notes(spark, tables_dir)
     attachments = tables.scan_attachments(spark, tables_dir)
-    ranked = search_ops.latest_notes(
-        search_ops.filter_notes(notes.select(*search_ops.NOTE_COLUMNS), supplier, number), limit)
-    pages = search_ops.pages_of(attachments, ranked, bounded=limit)
+    ranked = search_ops.top_notes(notes, supplier, number, limit)
+    ids = [r.note_id for r in ranked.select("note_id").collect()]
+    pages = attachments.where(F.col("note_id").isin(ids))
     numbered = search_ops.number_pages(pages, blocks=1)
     counts = pages.groupBy("note_id").agg(F.count(F.lit(1)).alias("_n"))
     files = blobs.lookup_files(tables.scan_page_files(spark, tables_dir), pages)

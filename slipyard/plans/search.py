@@ -32,7 +32,7 @@ def search_notes(spark: SparkSession, tables_dir: str, supplier: str | None = SU
     """Latest matching notes with their page paths in page order and page count."""
     return ops.search_notes(tables.scan_notes(spark, tables_dir),
                             tables.scan_attachments(spark, tables_dir),
-                            supplier=supplier, number=number, limit=limit)
+                            supplier=supplier, number=number, limit=limit, collect_top=True)
 
 
 def count_search_matches(spark: SparkSession, tables_dir: str,

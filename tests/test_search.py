@@ -31,6 +31,11 @@ def test_job_matches_sql(spark, name, sf):
     assert_same(JOBS[name](spark, d), d, reference_sql(name))
 
 
+def data_dir_of(sf):
+    from conftest import data_dir
+    return data_dir(sf)
+
+
 def _notes(spark, rows):
     return spark.createDataFrame(rows, schemas.NOTES)
 
@@ -83,9 +88,29 @@ def test_page_order_numbers_not_text(spark):
     assert [r.attachment_id for r in numbered.collect()] == [f"p{i}" for i in range(12)]
 
 
-def test_search_plan_is_a_top_k_without_python(spark, sf001):
-    df = search.search_notes(spark, sf001)
+def test_lazy_search_plan_is_a_top_k_without_python(spark, sf001):
+    from slipyard.sources import tables
+    df = ops.search_notes(tables.scan_notes(spark, sf001), tables.scan_attachments(spark, sf001),
+                          "primeurs", "bl-2024", 50)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "CartesianProduct" not in plan
     assert "Python" not in plan
+
+
+def test_search_job_pushes_note_ids_into_the_attachment_scan(spark, sf001):
+    df = search.search_notes(spark, sf001, supplier=None, number=None)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(note_id" in plan
+    assert "CartesianProduct" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_lazy_and_collected_searches_agree(spark, sf):
+    from slipyard.sources import tables
+    d = data_dir_of(sf)
+    for terms in (("primeurs", "bl-2024"), ("a", None), (None, None)):
+        args = (tables.scan_notes(spark, d), tables.scan_attachments(spark, d), *terms, 50)
+        lazy = sorted(map(tuple, ops.search_notes(*args).collect()))
+        top = sorted(map(tuple, ops.search_notes(*args, collect_top=True).collect()))
+        assert lazy == top
