@@ -21,6 +21,7 @@ from slipyard.functions.paths import (
     page_order,
 )
 from slipyard.operators.ordered import ordered_scan, range_blocks, row_numbers
+from slipyard.session import work_dir
 
 
 def distinct_attachments(attachments: DataFrame) -> DataFrame:
@@ -79,12 +80,16 @@ def damaged_page_files(page_files: DataFrame) -> DataFrame:
 def duplicate_page_images(page_files: DataFrame) -> DataFrame:
     """Files whose bytes equal those of at least one other file (empty files left out).
 
-    Comparing every file's bytes through a shuffle would move the whole page
-    store.  Instead files are first grouped by (MD5, length), which only
-    shuffles those two values and the path.  Only files in a group of two or
-    more are then compared byte for byte with their group's first file; the
-    rare files that differ from it despite an equal digest are grouped by their
-    full bytes.
+    Shuffling every file's bytes to compare them would move the whole page
+    store, so the work is done in three passes:
+
+    1. one scan of the store computes each file's MD5 and length; only these
+       narrow rows are grouped, and groups of two or more make the candidates;
+    2. the bytes of the candidates alone are fetched once and written to the
+       shared work folder;
+    3. each candidate is compared byte for byte with its group's first file.
+       Files that differ from it despite an equal digest (in practice none) are
+       grouped by their full bytes.
     """
     files = (page_files.where(F.octet_length("content") > 0)
              .select("storage_path", F.md5("content").alias("content_md5"),
@@ -92,28 +97,40 @@ def duplicate_page_images(page_files: DataFrame) -> DataFrame:
     groups = (files.groupBy("content_md5", "n")
               .agg(F.min("storage_path").alias("rep"), F.count(F.lit(1)).alias("k"))
               .where(F.col("k") >= 2))
-    cands = files.join(groups, ["content_md5", "n"], "inner")
-    content = page_files.select("storage_path", "content")
-    rep_content = content.select(F.col("storage_path").alias("rep"),
-                                 F.col("content").alias("rep_content"))
-    checked = (cands.join(content, "storage_path", "inner")
-               .join(rep_content, "rep", "inner")
-               .withColumn("same", F.col("content") == F.col("rep_content")))
-    # Files equal to their representative: one group per representative.
-    same = checked.where("same").select("storage_path", "content_md5",
-                                        F.col("rep").alias("group_key"))
-    # Digest collisions (in practice none): group those files by their bytes.
+    cands = files.join(groups, ["content_md5", "n"], "inner").select(
+        "storage_path", "content_md5", "rep")
+    fetched = _materialise(
+        page_files.select("storage_path", "content").join(cands, "storage_path", "inner"),
+        "duplicate-candidates")
+    rep_content = fetched.where(F.col("storage_path") == F.col("rep")).select(
+        "rep", F.col("content").alias("rep_content"))
+    same = F.col("content") == F.col("rep_content")
+    checked = _materialise(
+        fetched.join(rep_content, "rep", "inner").select(
+            "storage_path", "content_md5", "rep", same.alias("same"),
+            F.when(~same, F.col("content")).alias("content")),
+        "duplicate-checked")
+    equal = checked.where("same").select("storage_path", "content_md5",
+                                         F.col("rep").alias("group_key"))
     other = checked.where(~F.col("same")).select("storage_path", "content_md5", "content")
     other_groups = other.groupBy("content").agg(F.min("storage_path").alias("group_key"))
     other = other.join(other_groups, "content", "inner").select(
         "storage_path", "content_md5", F.concat(F.lit("\u0000"), "group_key").alias("group_key"))
-    both = same.unionByName(other)
+    both = equal.unionByName(other)
     sizes = both.groupBy("group_key").agg(F.min("storage_path").alias("group_path"),
                                           F.count(F.lit(1)).alias("copies"))
     return (both.join(sizes, "group_key", "inner").where(F.col("copies") >= 2)
             .select("storage_path", "group_path", "copies", "content_md5"))
 
 
+def _materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def page_index_gaps(attachments: DataFrame) -> DataFrame:
     """Notes whose page indexes are not exactly 0 to n-1.
 

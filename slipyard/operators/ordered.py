@@ -11,7 +11,8 @@ task, and one capture session can hold a large share of all events.
 1. The rows are range-partitioned on (group key, order).  A large group spans
    several consecutive range partitions, and the partition number becomes a
    *block* number that grows with the order inside each group.  The blocked
-   rows are checkpointed so that both levels below see the same blocks.
+   rows are written once to the shared work folder, so that both levels below
+   see the same blocks.
 2. Each (group, block) is scanned with ordinary windows (bounded by the block
    size), and each block is summarised in one row.  A window over the block
    summaries of a group (one row per block, so small) carries the totals and the
@@ -28,28 +29,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipyard.session import checkpoint_root
+from slipyard.session import work_dir
 
 BLOCK = "_block"
 
 
 def range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  blocks: int | None = None) -> DataFrame:
-    """Adds a ``_block`` column, consecutive in ``order`` within each key, and checkpoints.
+    """Adds a ``_block`` column, consecutive in ``order`` within each key, and materialises it.
 
     ``blocks`` is the number of range partitions; by default the session's
-    shuffle partition count.  The checkpoint goes to the session's shared
-    checkpoint folder.
+    shuffle partition count.  The blocked rows are written once as a Parquet
+    table under the session's shared checkpoint folder and read back, which
+    cuts the lineage and fixes the blocks for every later use.
     """
     spark = df.sparkSession
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if blocks <= 1:
         return df.withColumn(BLOCK, F.lit(0))
-    checkpoint_root(spark)
     blocked = (df.repartitionByRange(blocks, *keys, *order)
                .withColumn(BLOCK, F.spark_partition_id()))
-    return blocked.checkpoint(eager=True)
+    path = work_dir(spark, "blocks")
+    blocked.write.parquet(path)
+    return spark.read.schema(blocked.schema).parquet(path)
 
 
 def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], *,
