@@ -106,7 +106,7 @@ def pages_of(attachments: DataFrame, notes: DataFrame, bounded: int | None = Non
     ids = notes.select("note_id")
     if bounded is not None and bounded <= BROADCAST_LIMIT:
         ids = F.broadcast(ids)
-    return attachments.join(ids, "note_id", "left_semi")
+    return attachments.join(ids, "note_id", "left_semi").select(*attachments.columns)
 
 
 def top_notes(notes: DataFrame, supplier: str | None, number: str | None, limit: int,

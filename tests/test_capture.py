@@ -61,12 +61,6 @@ def _model(log_rows):
     return pages, rejected, abandoned, stat_rows
 
 
-def _norm(table_rows):
-    import pyarrow as pa
-    return rows(pa.Table.from_pylist([dict(enumerate(r)) for r in table_rows])
-                if table_rows else pa.table({}))
-
-
 @pytest.mark.parametrize("where,blocks", [("sf0.01", None), ("sf0.01", 64), ("odd", 32),
                                            ("sf0.001", 1)])
 def test_replay_matches_row_by_row_model(spark, where, blocks):
@@ -119,3 +113,11 @@ def test_blank_save_keeps_stage(spark):
 def test_dedupe_captures_matches_sql(spark):
     d = data_dir("sf0.01")
     assert_same(capture.dedupe_captures(spark, d), d, reference_sql("dedupe_captures"))
+
+
+@pytest.mark.parametrize("name", ["assemble_capture_sessions", "rejected_saves_report",
+                                  "abandoned_captures", "capture_session_stats"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_replay_jobs_match_sql(spark, name, sf):
+    d = data_dir(sf)
+    assert_same(getattr(capture, name)(spark, d), d, reference_sql(name))
