@@ -121,3 +121,10 @@ def test_dedupe_captures_matches_sql(spark):
 def test_replay_jobs_match_sql(spark, name, sf):
     d = data_dir(sf)
     assert_same(getattr(capture, name)(spark, d), d, reference_sql(name))
+
+
+def test_same_bytes_under_two_sequence_numbers_are_two_pages(spark):
+    log = _log(spark, [("add", b"same", None, None), ("add", b"same", None, None),
+                       ("save", None, "BL-1", "Acme")])
+    out = sorted((r.capture_seq, r.page_index) for r in ops.assemble_submissions(log).collect())
+    assert out == [(100, 0), (101, 1)]

@@ -114,3 +114,11 @@ def test_lazy_and_collected_searches_agree(spark, sf):
         lazy = sorted(map(tuple, ops.search_notes(*args).collect()))
         top = sorted(map(tuple, ops.search_notes(*args, collect_top=True).collect()))
         assert lazy == top
+
+
+def test_backslash_term_is_rejected_as_a_pattern_and_matched_literally(spark):
+    d = dt.date(2024, 1, 1)
+    notes = _notes(spark, [("a", "BL-1", "a\\b", d, _ts(1)), ("b", "BL-2", "ab", d, _ts(2))])
+    with pytest.raises(Exception):
+        ops.filter_notes(notes, "a\\b").collect()
+    assert [r.note_id for r in ops.filter_notes(notes, "a\\b", literal=True).collect()] == ["a"]
