@@ -8,7 +8,6 @@ session with none configured falls back to a fresh local folder.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 import uuid
@@ -50,11 +49,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used only for paths on a local or mounted file system)."""
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions to Python workers by value rather than by import.
 

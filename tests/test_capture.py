@@ -128,3 +128,8 @@ def test_same_bytes_under_two_sequence_numbers_are_two_pages(spark):
                        ("save", None, "BL-1", "Acme")])
     out = sorted((r.capture_seq, r.page_index) for r in ops.assemble_submissions(log).collect())
     assert out == [(100, 0), (101, 1)]
+
+
+def test_accepted_saves_match_sql(spark):
+    d = data_dir("sf0.01")
+    assert_same(capture.accepted_capture_saves(spark, d), d, reference_sql("ingest_capture_stream"))

@@ -79,11 +79,12 @@ def test_approx_distinct_suppliers_within_five_percent(spark):
         assert abs(r.suppliers - e["s"]) <= 0.05 * e["s"]
 
 
-def _rank_ok(values, v, q):
+def _rank_ok(values, v, q, eps=1e-9):
     n = len(values)
-    below = sum(1 for x in values if x < v)
-    at_or_below = sum(1 for x in values if x <= v)
-    return below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n and v in values
+    below = sum(1 for x in values if x < v - eps)
+    at_or_below = sum(1 for x in values if x <= v + eps)
+    held = any(math.isclose(v, x, rel_tol=0, abs_tol=eps) for x in values)
+    return below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n and held
 
 
 def test_approx_quantiles_within_rank_error(spark):
@@ -98,8 +99,8 @@ def test_approx_quantiles_within_rank_error(spark):
     for r in reports.approx_entry_lag_quantiles(spark, d).collect():
         vals = by_supplier[r.supplier_name]
         assert r.notes == len(vals)
-        assert _rank_ok(vals, r.p50, 0.5) or any(math.isclose(r.p50, v) for v in vals)
-        assert _rank_ok(vals, r.p90, 0.9) or any(math.isclose(r.p90, v) for v in vals)
+        assert _rank_ok(vals, r.p50, 0.5)
+        assert _rank_ok(vals, r.p90, 0.9)
     pages = duck(d, """SELECT CAST(date_trunc('month', CAST(n.entered_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS m,
                               count(a.note_id) AS c
                        FROM bl_notes n LEFT JOIN bl_attachments a ON a.note_id = n.note_id
@@ -114,3 +115,16 @@ def test_approx_quantiles_within_rank_error(spark):
         assert r.notes == len(vals)
         for v, q in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
             assert _rank_ok(vals, v, q)
+
+
+def test_rebuilt_attachments_are_appended_once(spark, tmp_path):
+    d = data_dir("sf0.01")
+    table = str(tmp_path / "attachments")
+    spark.read.parquet(f"{d}/bl_attachments.parquet").write.parquet(table)
+    before = spark.read.parquet(table).count()
+    expected = integrity.repair_missing_attachments(spark, d).count()
+    assert expected > 0
+    assert integrity.append_missing_attachments(spark, table, d) == expected
+    assert spark.read.parquet(table).count() == before + expected
+    assert integrity.append_missing_attachments(spark, table, d) == 0
+    assert spark.read.parquet(table).count() == before + expected
