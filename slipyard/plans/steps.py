@@ -86,8 +86,8 @@ def storage_path(spark: SparkSession, tables_dir: str, root: str = PAGE_ROOT) ->
     """Accepted pages with their file path ``<root>/<note_id>_<page_index>_<attachment_id>.jpg``."""
     o = _outcomes(spark, tables_dir).where(F.col("status") == "accepted")
     numbered = subs_ops.number_submission_pages(
-        _photos(spark, tables_dir).join(o.select("submission_key"), "submission_key",
-                                        "left_semi"))
+        _photos(spark, tables_dir).select("submission_key", "capture_seq")
+        .join(o.select("submission_key"), "submission_key", "left_semi"))
     pages = numbered.join(o.select("submission_key", "note_id"), "submission_key")
     pages = pages.withColumn("attachment_id", attachment_id_for("submission_key", "capture_seq"))
     return pages.select("submission_key", "capture_seq", "note_id", "page_index",
@@ -155,9 +155,10 @@ def project_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attachments_for_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attachment rows of the notes the search returns."""
-    return search_ops.pages_of(tables.scan_attachments(spark, tables_dir),
-                               latest_notes(spark, tables_dir), bounded=LIMIT)
+    """Attachment rows of the notes the search returns, fetched by a literal id list."""
+    top = search_ops.top_notes(_notes(spark, tables_dir), SUPPLIER_TERM, NUMBER_TERM, LIMIT)
+    ids = [r.note_id for r in top.select("note_id").collect()]
+    return tables.scan_attachments(spark, tables_dir).where(F.col("note_id").isin(ids))
 
 
 def notes_with_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
