@@ -20,7 +20,7 @@ from slipyard.functions.paths import (
     note_id_from_path,
     page_order,
 )
-from slipyard.operators.ordered import ordered_scan, range_blocks, row_numbers
+from slipyard.operators.ordered import default_blocks, ordered_scan, range_blocks, row_numbers
 from slipyard.session import work_dir
 
 
@@ -227,13 +227,16 @@ def duplicate_note_saves(notes: DataFrame, window_seconds: int = 3600,
     keys = ["note_number", "supplier_name", "received_on"]
     order = ["entered_at", "note_id"]
     base = notes.select(*keys, *order)
-    blocked = range_blocks(base, keys, order, blocks)
-    prev = ordered_scan(blocked, keys, order, lasts={"prev": F.col("entered_at")})
+    n = default_blocks(base) if blocks is None else blocks
+    blocked = range_blocks(base, keys, order, n)
+    prev = ordered_scan(blocked, keys, order, lasts={"prev": F.col("entered_at")},
+                        single=n <= 1)
     starts = prev.withColumn(
         "is_start", F.col("prev").isNull() | ~_within(F.col("entered_at"), F.col("prev"),
                                                       window_seconds))
     grouped = ordered_scan(starts, keys, order,
-                           lasts={"prev_start": F.when(F.col("is_start"), F.col("note_id"))})
+                           lasts={"prev_start": F.when(F.col("is_start"), F.col("note_id"))},
+                           single=n <= 1)
     grouped = grouped.withColumn(
         "group_id", F.when(F.col("is_start"), F.col("note_id")).otherwise(F.col("prev_start")))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("copies"))

@@ -33,19 +33,37 @@ from slipyard.session import work_dir
 
 BLOCK = "_block"
 
+# Target size of one block when the block count is chosen from the input size.
+BLOCK_BYTES = 64 * 1024 * 1024
+
+
+def default_blocks(df: DataFrame) -> int:
+    """Blocks for ``df``: one per ``BLOCK_BYTES`` of its estimated size, at least one and
+    at most the session's shuffle partition count.
+
+    The estimate comes from the optimizer's statistics, so no job runs.  Small
+    inputs get a single block (a plain window per key); large ones get enough
+    blocks that no key's share of the rows lands in one task.
+    """
+    spark = df.sparkSession
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, min(limit, -(-size // BLOCK_BYTES)))
+
 
 def range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  blocks: int | None = None) -> DataFrame:
     """Adds a ``_block`` column, consecutive in ``order`` within each key, and materialises it.
 
-    ``blocks`` is the number of range partitions; by default the session's
-    shuffle partition count.  The blocked rows are written once as a Parquet
-    table under the session's shared checkpoint folder and read back, which
-    cuts the lineage and fixes the blocks for every later use.
+    ``blocks`` is the number of range partitions; by default it follows the
+    input's estimated size (:func:`default_blocks`).  The blocked rows are
+    written once as a Parquet table under the session's shared checkpoint
+    folder and read back, which cuts the lineage and fixes the blocks for every
+    later use.
     """
     spark = df.sparkSession
     if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        blocks = default_blocks(df)
     if blocks <= 1:
         return df.withColumn(BLOCK, F.lit(0))
     blocked = (df.repartitionByRange(blocks, *keys, *order)
@@ -58,14 +76,16 @@ def range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  counts: Mapping[str, Column] | None = None,
                  lasts: Mapping[str, Column] | None = None,
-                 firsts: Mapping[str, Column] | None = None) -> DataFrame:
+                 firsts: Mapping[str, Column] | None = None,
+                 single: bool = False) -> DataFrame:
     """Adds, per row and within its key ordered by ``order`` (ascending, unique):
 
     * ``counts[name]``: the number of strictly earlier rows where the flag is true;
     * ``lasts[name]``: the value of the latest strictly earlier row where it is not NULL;
     * ``firsts[name]``: the value of the earliest strictly later row where it is not NULL.
 
-    ``blocked`` must carry the ``_block`` column of :func:`range_blocks`.
+    ``blocked`` must carry the ``_block`` column of :func:`range_blocks`;
+    ``single`` says that it holds one block, so nothing is carried across blocks.
     """
     counts = dict(counts or {})
     lasts = dict(lasts or {})
@@ -94,6 +114,13 @@ def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str],
           for i in range(len(firsts))],
     )
 
+    if single:
+        return local.select(
+            *blocked.columns,
+            *[F.col(f"_lc{i}").alias(name) for i, name in enumerate(counts)],
+            *[F.col(f"_ll{i}").alias(name) for i, name in enumerate(lasts)],
+            *[F.col(f"_lf{i}").alias(name) for i, name in enumerate(firsts)])
+
     # One summary row per (key, block): totals, last and first non-null values.
     summary = tmp.groupBy(*part).agg(
         F.lit(0).alias("_dummy"),
@@ -137,6 +164,7 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str,
     ``order`` must be unique within a key.  Runs as a balanced ordered scan, so
     one key holding a large share of the rows is spread over several tasks.
     """
-    blocked = range_blocks(df, keys, order, blocks)
-    scanned = ordered_scan(blocked, keys, order, counts={name: F.lit(True)})
+    n = default_blocks(df) if blocks is None else blocks
+    blocked = range_blocks(df, keys, order, n)
+    scanned = ordered_scan(blocked, keys, order, counts={name: F.lit(True)}, single=n <= 1)
     return scanned.withColumn(name, (F.col(name) + F.lit(start)).cast("int")).drop("_block")
