@@ -13,11 +13,11 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of a job's result, as stored beside the job."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(n[:-4] for n in os.listdir(_HERE) if n.endswith(".sql"))

@@ -7,7 +7,7 @@ from conftest import data_dir
 from oracle import assert_same, rows
 from slipyard import schemas
 from slipyard.operators import capture as ops
-from slipyard.plans import capture, reference_sql
+from slipyard.plans import capture, result_sql
 
 
 def _model(log_rows):
@@ -87,6 +87,7 @@ def _n(v):
 
 
 def _log(spark, events):
+    """A capture log made up for the test: one session, one event per minute."""
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     out = []
     for i, (action, content, number, supplier) in enumerate(events):
@@ -112,7 +113,7 @@ def test_blank_save_keeps_stage(spark):
 
 def test_dedupe_captures_matches_sql(spark):
     d = data_dir("sf0.01")
-    assert_same(capture.dedupe_captures(spark, d), d, reference_sql("dedupe_captures"))
+    assert_same(capture.dedupe_captures(spark, d), d, result_sql("dedupe_captures"))
 
 
 @pytest.mark.parametrize("name", ["assemble_capture_sessions", "rejected_saves_report",
@@ -120,7 +121,7 @@ def test_dedupe_captures_matches_sql(spark):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_replay_jobs_match_sql(spark, name, sf):
     d = data_dir(sf)
-    assert_same(getattr(capture, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(capture, name)(spark, d), d, result_sql(name))
 
 
 def test_same_bytes_under_two_sequence_numbers_are_two_pages(spark):
@@ -132,4 +133,4 @@ def test_same_bytes_under_two_sequence_numbers_are_two_pages(spark):
 
 def test_accepted_saves_match_sql(spark):
     d = data_dir("sf0.01")
-    assert_same(capture.accepted_capture_saves(spark, d), d, reference_sql("ingest_capture_stream"))
+    assert_same(capture.accepted_capture_saves(spark, d), d, result_sql("ingest_capture_stream"))

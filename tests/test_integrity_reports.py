@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same, duck
-from slipyard.plans import integrity, reference_sql, reports
+from slipyard.plans import integrity, result_sql, reports
 
 JOBS = {
     "recover_page_index": integrity.recover_page_index,
@@ -34,16 +34,16 @@ JOBS = {
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, sf):
     d = data_dir(sf)
-    assert_same(JOBS[name](spark, d), d, reference_sql(name))
+    assert_same(JOBS[name](spark, d), d, result_sql(name))
 
 
 @pytest.mark.parametrize("blocks", [1, 48])
 def test_numbering_and_chaining_are_independent_of_blocks(spark, blocks):
     d = data_dir("odd")
     assert_same(integrity.number_captured_pages(spark, d, blocks), d,
-                reference_sql("number_captured_pages"))
+                result_sql("number_captured_pages"))
     assert_same(integrity.duplicate_note_saves(spark, d, blocks), d,
-                reference_sql("duplicate_note_saves"))
+                result_sql("duplicate_note_saves"))
 
 
 def _canonical(s):

@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from oracle import assert_same
 from slipyard.operators import pages as page_ops
-from slipyard.plans import pages, reference_sql
+from slipyard.plans import pages, result_sql
 from slipyard.sources import blobs
 
 JOBS = {
@@ -21,7 +21,7 @@ JOBS = {
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, sf):
     d = data_dir(sf)
-    assert_same(JOBS[name](spark, d), d, reference_sql(name))
+    assert_same(JOBS[name](spark, d), d, result_sql(name))
 
 
 def test_view_search_pages_has_rows_with_a_broad_search(spark):
@@ -51,6 +51,7 @@ def test_write_then_read_round_trip(spark, tmp_path):
 
 
 def test_fetch_files_reports_each_missing_file(spark, tmp_path):
+    # Files made up for the test: a minimal JPEG, an empty file and a missing one.
     good = tmp_path / "a.jpg"
     good.write_bytes(b"\xff\xd8\xff\xd9")
     empty = tmp_path / "e.jpg"
@@ -76,6 +77,7 @@ def test_load_page_images_keeps_empty_files(spark, tmp_path):
 
 
 def test_analyzer_failure_keeps_the_page(spark):
+    # Page bytes made up for the test: one tiny JPEG header, one corrupt page.
     df = spark.createDataFrame([("a", b"\xff\xd8\xff\xc0\x00\x11\x08\x00\x10\x00\x20\x03\xff\xd9"),
                                 ("b", b"boom")], "storage_path string, content binary")
 

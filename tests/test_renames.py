@@ -7,7 +7,7 @@ from oracle import assert_same
 from slipyard import schemas
 from slipyard.operators import renames as ops
 from slipyard.operators.graph import connected_components
-from slipyard.plans import reference_sql, renames
+from slipyard.plans import result_sql, renames
 
 JOBS = {
     "latest_rename": renames.latest_rename,
@@ -22,7 +22,7 @@ JOBS = {
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, sf):
     d = data_dir(sf)
-    assert_same(JOBS[name](spark, d), d, reference_sql(name))
+    assert_same(JOBS[name](spark, d), d, result_sql(name))
 
 
 def _ts(m):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from slipyard.operators import search as ops
-from slipyard.plans import reference_sql
+from slipyard.plans import result_sql
 from slipyard.plans import search
 from slipyard import schemas
 
@@ -28,7 +28,7 @@ JOBS = {
 def test_job_matches_sql(spark, name, sf):
     from conftest import data_dir
     d = data_dir(sf)
-    assert_same(JOBS[name](spark, d), d, reference_sql(name))
+    assert_same(JOBS[name](spark, d), d, result_sql(name))
 
 
 def data_dir_of(sf):

@@ -2,7 +2,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same
-from slipyard.plans import reference_sql, steps
+from slipyard.plans import result_sql, steps
 
 NAMES = ["trim_fields", "require_fields", "require_pages", "default_received_on", "assign_ids",
          "storage_path", "filter_supplier", "filter_note_number", "filter_notes", "latest_notes",
@@ -14,12 +14,12 @@ NAMES = ["trim_fields", "require_fields", "require_pages", "default_received_on"
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_step_matches_sql(spark, name, sf):
     d = data_dir(sf)
-    assert_same(getattr(steps, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(steps, name)(spark, d), d, result_sql(name))
 
 
 def test_notes_with_pages_is_the_search(spark):
     d = data_dir("sf0.01")
-    assert_same(steps.notes_with_pages(spark, d), d, reference_sql("search_notes"))
+    assert_same(steps.notes_with_pages(spark, d), d, result_sql("search_notes"))
 
 
 def test_appends_skip_rows_already_stored(spark, tmp_path):

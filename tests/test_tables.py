@@ -8,6 +8,7 @@ from slipyard.sources import tables
 
 
 def test_a_column_of_another_type_fails_the_read(spark, tmp_path):
+    # A notes table made up for the test, with note_id stored as an integer.
     folder = tmp_path / "bad"
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     spark.createDataFrame([(1, "BL-1", "Acme", dt.date(2024, 1, 1), t)],
@@ -19,6 +20,7 @@ def test_a_column_of_another_type_fails_the_read(spark, tmp_path):
 
 
 def test_a_missing_column_fails_the_read(spark, tmp_path):
+    # An attachment table made up for the test, without its page_index column.
     folder = tmp_path / "bad"
     spark.createDataFrame([("a", "n", "/p/n_0_a.jpg")],
                           "attachment_id string, note_id string, storage_path string") \
