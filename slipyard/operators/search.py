@@ -151,9 +151,10 @@ def search_notes(notes: DataFrame, attachments: DataFrame, supplier: str | None
             filter_notes(notes.select(*NOTE_COLUMNS), supplier, number, literal), limit
         )
         pages = pages_of(attachments, ranked, bounded=limit)
+    # The number of lists is bounded by the limit but one list can be as long
+    # as a note's page count, so no broadcast is forced: adaptive execution
+    # broadcasts them only when their measured size allows it.
     paths = collect_page_paths(pages)
-    if limit <= BROADCAST_LIMIT:
-        paths = F.broadcast(paths)
     joined = ranked.join(paths, "note_id", "left")
     return joined.select(
         F.col("rank").cast("int").alias("rank"),
