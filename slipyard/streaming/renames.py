@@ -4,7 +4,11 @@ The corrected notes live in a Parquet table partitioned by a hash bucket of
 ``note_id``.  Each micro-batch picks its winning request per note, then merges
 into the table by note id, rewriting only the buckets it touches (dynamic
 partition overwrite, staged through a separate folder so a table is never
-overwritten while it is read).
+overwritten while it is read).  The staging folder of a stream's batch is named
+by the batch id inside the stream's checkpoint: if the driver stops while the
+staged buckets replace the table's, the replayed batch finds the complete
+staged copy and redoes the swap from it instead of reading a half-swapped
+table.
 
 The table keeps, per note, the ``requested_at`` and ``request_id`` of the
 request that last decided its name.  A request replaces the name only when it
@@ -46,8 +50,17 @@ def init_table(spark: SparkSession, notes: DataFrame, path: str, buckets: int =
 
 
 def merge_requests(spark: SparkSession, requests: DataFrame, path: str,
-                   buckets: int = BUCKETS) -> None:
-    """Merge one batch of requests into the table at ``path`` by note id."""
+                   buckets: int = BUCKETS, stage: str | None = None) -> None:
+    """Merge one batch of requests into the table at ``path`` by note id.
+
+    The merged buckets are first written to ``stage`` (a fresh work folder by
+    default).  When ``stage`` already holds a complete merge, left by an earlier
+    attempt at the same batch, the swap is redone from it.  A staging folder
+    written by this call is deleted once the swap is done.
+    """
+    if stage is not None and sinks.table_exists(spark, f"{stage}/_SUCCESS"):
+        _swap(spark, stage, path)
+        return
     win = latest_rename(requests).withColumn("bucket", bucket_of("note_id", buckets))
     touched = [r.bucket for r in win.select("bucket").distinct().collect()]
     if not touched:
@@ -66,9 +79,15 @@ def merge_requests(spark: SparkSession, requests: DataFrame, path: str,
         F.when(newer, F.col("_at")).otherwise(F.col("rename_at")).alias("rename_at"),
         F.when(newer, F.col("_id")).otherwise(F.col("rename_id")).alias("rename_id"),
         "bucket")
-    staged = work_dir(spark, "rename-merge")
-    merged.write.partitionBy("bucket").parquet(staged)
-    (spark.read.schema(TABLE).parquet(staged).write.mode("overwrite")
+    stage = stage or work_dir(spark, "rename-merge")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+    _swap(spark, stage, path)
+    sinks.delete_own_folder(spark, stage)
+
+
+def _swap(spark: SparkSession, stage: str, path: str) -> None:
+    """Replace the table's buckets with those staged (dynamic partition overwrite)."""
+    (spark.read.schema(TABLE).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
@@ -76,7 +95,8 @@ def start(requests: DataFrame, table: str, checkpoint: str, buckets: int = BUCKE
           available_now: bool = True) -> StreamingQuery:
     """Stream correction requests into the corrected-notes table at ``table``."""
     def run(batch: DataFrame, epoch_id: int) -> None:
-        merge_requests(batch.sparkSession, batch, table, buckets)
+        stage = f"{checkpoint.rstrip('/')}/merge/batch={epoch_id}"
+        merge_requests(batch.sparkSession, batch, table, buckets, stage)
 
     writer = (requests.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint))

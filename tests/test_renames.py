@@ -8,6 +8,7 @@ from slipyard import schemas
 from slipyard.operators import renames as ops
 from slipyard.operators.graph import connected_components
 from slipyard.plans import result_sql, renames
+from slipyard.streaming import renames as rename_stream
 
 JOBS = {
     "latest_rename": renames.latest_rename,
@@ -61,3 +62,50 @@ def test_components_follow_long_chains(spark):
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert all(got[f"n{i:03d}"] == "n000" for i in range(41))
     assert got["z"] == "x" and len(got) == 44
+
+
+def _stream_table(spark, tmp_path):
+    d = dt.date(2024, 1, 1)
+    notes = spark.createDataFrame([(f"n{i:02d}", f"BL-{i}", "Acme", d, _ts(0)) for i in range(20)],
+                                  schemas.NOTES)
+    reqs = spark.createDataFrame([(i, f"n{i:02d}", f"S{i}", _ts(1)) for i in range(0, 20, 3)],
+                                 schemas.RENAME_REQUESTS)
+    table = str(tmp_path / "notes")
+    rename_stream.init_table(spark, notes, table, buckets=4)
+    expected = sorted((r.note_id, r.supplier_name)
+                      for r in ops.apply_supplier_renames(notes, reqs).collect())
+    return reqs, table, expected
+
+
+def _names(spark, table):
+    return sorted((r.note_id, r.supplier_name)
+                  for r in rename_stream.corrected_notes(spark, table).collect())
+
+
+def test_rename_merge_removes_its_staging_folder(spark, tmp_path):
+    reqs, table, expected = _stream_table(spark, tmp_path)
+    stage = tmp_path / "stage"
+    rename_stream.merge_requests(spark, reqs, table, buckets=4, stage=str(stage))
+    assert _names(spark, table) == expected
+    assert not stage.exists()
+
+
+def test_rename_merge_redoes_a_swap_cut_short(spark, tmp_path, monkeypatch):
+    # Made-up notes and requests.  The stop is simulated: the first attempt
+    # deletes one of the table's bucket folders, as the swap does, then fails.
+    import shutil
+    reqs, table, expected = _stream_table(spark, tmp_path)
+    stage = tmp_path / "stage"
+
+    def cut_short(spark, staged, path):
+        bucket = sorted(p.name for p in stage.iterdir() if p.name.startswith("bucket="))[0]
+        shutil.rmtree(tmp_path / "notes" / bucket)
+        raise RuntimeError("driver stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(rename_stream, "_swap", cut_short)
+        with pytest.raises(RuntimeError):
+            rename_stream.merge_requests(spark, reqs, table, buckets=4, stage=str(stage))
+    assert len(_names(spark, table)) < 20
+    rename_stream.merge_requests(spark, reqs, table, buckets=4, stage=str(stage))
+    assert _names(spark, table) == expected
