@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipyard import schemas
@@ -116,11 +116,14 @@ def supplier_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored supplier names that differ only in case, accents, Unicode form or spacing.
 
     Notes are first counted per exact name (partial aggregation), so the
-    canonicalisation runs once per distinct name, not once per note.
+    canonicalisation runs once per distinct name, not once per note.  The
+    variants of a form are then counted by a window over those distinct names,
+    which scans the notes and runs the canonicalisation once, with one shuffle.
     """
     counts = (tables.scan_notes(spark, tables_dir).groupBy("supplier_name")
               .agg(F.count(F.lit(1)).alias("notes")))
     canon = counts.withColumn("canonical", canonical_name("supplier_name"))
-    variants = canon.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants"))
-    return (canon.join(variants, "canonical", "inner").where(F.col("variants") >= 2)
+    variants = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
+    return (canon.where(F.col("canonical").isNotNull()).withColumn("variants", variants)
+            .where(F.col("variants") >= 2)
             .select("supplier_name", "canonical", "variants", "notes"))

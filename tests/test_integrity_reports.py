@@ -51,15 +51,17 @@ def _canonical(s):
     return " ".join(s.lower().split())
 
 
-def test_supplier_name_variants_matches_python(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_supplier_name_variants_matches_python(spark, sf):
+    d = data_dir(sf)
     names = pq.read_table(f"{d}/bl_notes.parquet").column("supplier_name").to_pylist()
     counts = {}
     for n in names:
         counts[n] = counts.get(n, 0) + 1
     groups = {}
     for n in counts:
-        groups.setdefault(_canonical(n), []).append(n)
+        if n is not None:
+            groups.setdefault(_canonical(n), []).append(n)
     exp = sorted((n, c, len(v), counts[n]) for c, v in groups.items() if len(v) >= 2 for n in v)
     got = sorted(tuple(r) for r in integrity.supplier_name_variants(spark, d).collect())
     assert got == exp and len(exp) > 0
