@@ -42,15 +42,18 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b",
     for _ in range(max_rounds):
         spread = (nbr.join(labels.select(F.col("node").alias("v"), "label"), "v", "inner")
                   .groupBy("u").agg(F.min("label").alias("nl")))
+        # The previous label travels along as ``old``, so spotting a change is a
+        # scan of the checkpointed round rather than another join.
         step = (labels.join(spread, labels["node"] == spread["u"], "left")
-                .select("node", F.least(F.col("label"), F.coalesce("nl", "label")).alias("label")))
+                .select("node", F.col("label").alias("old"),
+                        F.least(F.col("label"), F.coalesce("nl", "label")).alias("label")))
         parent = step.select(F.col("node").alias("p"), F.col("label").alias("pl"))
         jumped = (step.join(parent, step["label"] == parent["p"], "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("pl", "label")).alias("label"))
+                  .select("node", "old",
+                          F.least(F.col("label"), F.coalesce("pl", "label")).alias("label"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node", "inner")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -8,6 +8,7 @@ from slipyard import schemas
 from slipyard.functions.text import WHITESPACE, strip_ws
 from slipyard.operators import capture as capture_ops
 from slipyard.operators import renames as rename_ops
+from slipyard.operators.graph import connected_components
 from slipyard.operators.ordered import ordered_scan, range_blocks
 
 SLOW = settings(max_examples=12, deadline=None,
@@ -106,3 +107,34 @@ def test_replay_equals_row_by_row_on_random_sessions(spark, sessions, blocks):
                 stage = []
     got = capture_ops.assemble_submissions(df, blocks).collect()
     assert sorted((r.submission_key, r.capture_seq, r.page_index) for r in got) == sorted(exp)
+
+
+def _union_find_components(edges):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a is None or b is None:
+            continue
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for e in edges if None not in e for n in e}
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    return {n: min(group) for group in members.values() for n in group}
+
+
+@SLOW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("abcdefghij")),
+                          st.sampled_from("abcdefghij")), min_size=1, max_size=25))
+def test_components_equal_union_find(spark, edges):
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == _union_find_components(edges)
