@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slipyard.session import checkpoint_root
+
 # White space is the space and the control characters tab to carriage return;
 # a word is a run of anything else.
 SPACE = r"[\x20\x09-\x0D]"
@@ -40,3 +42,9 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     steps = 1 << 30
     share = int(0.97 * bound / n * steps)
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(steps)) < share).limit(bound)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows written to the session's shared checkpoint folder and read back."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()

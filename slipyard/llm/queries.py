@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipyard.llm import mixing, quality_rules, url_filter
-from slipyard.llm.columns import bounded_sample
+from slipyard.llm import mixing, quality_classifier, quality_rules, toxicity, url_filter
+from slipyard.llm.columns import bounded_sample, fold_remainder
 
 TARGET_DOCUMENTS = 20_000
+LABELLED_DOCUMENTS = 8_000
 URL_RULES = [
     url_filter.Rule("org/", "allow"),
     url_filter.Rule("example.org/es/", "block"),
@@ -54,3 +55,30 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs, weigh_in_turn, share=1.5, max_epochs=2).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def labelled_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """(text, label) of at most LABELLED_DOCUMENTS documents outside the held-out fifth."""
+    labels = (_table(spark, folder, "labels").where(F.col(label).isNotNull() & (fold_remainder(F.col("doc_id")) != 0))
+              .groupBy("doc_id").agg(F.max(label).alias("label")))
+    chosen = bounded_sample(labels, "doc_id", LABELLED_DOCUMENTS)
+    return (_table(spark, folder, "documents").select("doc_id", "text")
+            .join(F.broadcast(chosen), "doc_id").select("text", "label"))
+
+
+def _with_fold(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", (fold_remainder(F.col("doc_id")) == 0).alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good text, learned from labelled documents."""
+    vectors, network = quality_classifier.train(labelled_texts(spark, folder, "quality"))
+    docs = _table(spark, folder, "documents")
+    return _with_fold(quality_classifier.score(docs, vectors, network), 0.3)
+
+
+def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from labelled documents."""
+    weights = toxicity.fit(toxicity.examples(labelled_texts(spark, folder, "toxic")))
+    return _with_fold(toxicity.score(_table(spark, folder, "documents"), weights), 0.5)

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipyard.llm.columns import bounded_sample, let
+from slipyard.llm.columns import bounded_sample, let, written
 
 TRAIN_ROWS = 20_000
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_rate"]
@@ -81,10 +81,10 @@ def judge(pages: DataFrame, rules: list[Rule], train_rows: int = TRAIN_ROWS, rou
     ruled = parts.withColumn("_rule", decide(F.col("host"), F.col("path"), rules))
     rule, by_rule = F.col("_rule")["rule"].alias("rule"), F.col("_rule")["verdict"]
 
-    labelled = lexical_features(bounded_sample(
+    labelled = written(lexical_features(bounded_sample(
         ruled.where("_rule is not null").select(
             "url", "host", "path", (by_rule == "block").cast("double").alias("label")), "url", train_rows)
-    ).drop("url", "path").checkpoint()
+    ).drop("url", "path"))
     blocked, n = labelled.agg(F.sum("label"), F.count("*")).first()
     if not n or blocked in (0, n):
         only = F.lit("block" if n and blocked else "allow")
