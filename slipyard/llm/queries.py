@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipyard.llm import mixing, quality_classifier, quality_rules, toxicity, url_filter
+from slipyard.llm import byte_bpe, mixing, quality_classifier, quality_rules, toxicity, url_filter
 from slipyard.llm.columns import bounded_sample, fold_remainder
 
 TARGET_DOCUMENTS = 20_000
 LABELLED_DOCUMENTS = 8_000
+RANK_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = [
     url_filter.Rule("org/", "allow"),
     url_filter.Rule("example.org/es/", "block"),
@@ -82,3 +85,16 @@ def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, learned from labelled documents."""
     weights = toxicity.fit(toxicity.examples(labelled_texts(spark, folder, "toxic")))
     return _with_fold(toxicity.score(_table(spark, folder, "documents"), weights), 0.5)
+
+
+def tokenizer(folder: str | None = None) -> byte_bpe.Tokenizer:
+    """The tokenizer of RANK_FILE in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return byte_bpe.Tokenizer(byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    bpe = tokenizer()
+    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), bpe), bpe)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
