@@ -1,15 +1,15 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the smallest of a node and its neighbours.  Each round
-propagates the smallest neighbour label and then jumps pointers (a node takes
-its label's label), which roughly halves the distance to the component's
-smallest node, so chains of any length converge in a logarithmic number of
-rounds.  Every round is checkpointed to the session's shared checkpoint folder:
-the lineage stays short and a lost executor recomputes at most one round.
-
-All steps are joins and grouped minima, so a component holding a large share
-of all nodes is handled by map-side partial aggregation and adaptive skew-join
-splitting rather than by one task.
+Large-star and small-star steps alternate.  Each keeps the components as they are and
+links nodes to ever smaller ones: large-star hangs a node's larger neighbours on the
+smallest node around it, small-star its smaller ones.  When a pair of steps changes
+nothing, every component is a star around its smallest node.  The number of rounds
+grows with the logarithm of the graph's size, for chains in any order too.
+
+Every round is written as Parquet to the session's shared checkpoint folder and read
+back, so plans stay short, size estimates start afresh from the files, and a lost
+executor costs at most one round.  Steps are joins and grouped minima: a node with a
+large share of all edges is combined within each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,43 +17,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipyard.session import checkpoint_root
+from slipyard.session import work_dir
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One step over edges (u, v) with v < u; returns such edges, without repeats."""
+    if large:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        moved = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        joined = edges.join(lowest, "u")
+        moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest.select("u", "m"))
+    return moved.where("v < u").distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """(node, component) for every node of the edges; component is its smallest node.
 
-    Nodes are compared with Spark's ordering of their type (code-point order
-    for strings).
+    Nodes are compared with Spark's ordering of their type (code-point order for
+    strings).  Edges with a null end are ignored.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
-        F.col("u").isNotNull() & F.col("v").isNotNull())
-    nbr = (e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-           .where(F.col("u") != F.col("v")).distinct().checkpoint(eager=True))
-    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-    mins = nbr.groupBy("u").agg(F.min("v").alias("m"))
-    labels = (nodes.join(mins, nodes["node"] == mins["u"], "left")
-              .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label"))
-              .checkpoint(eager=True))
-
-    for _ in range(max_rounds):
-        spread = (nbr.join(labels.select(F.col("node").alias("v"), "label"), "v", "inner")
-                  .groupBy("u").agg(F.min("label").alias("nl")))
-        # The previous label travels along as ``old``, so spotting a change is a
-        # scan of the checkpointed round rather than another join.
-        step = (labels.join(spread, labels["node"] == spread["u"], "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least(F.col("label"), F.coalesce("nl", "label")).alias("label")))
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = (step.join(parent, step["label"] == parent["p"], "left")
-                  .select("node", "old",
-                          F.least(F.col("label"), F.coalesce("pl", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    folder = work_dir(spark, "components")
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    ends = write(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull()).distinct(), "edges")
+    links = write(ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                  .distinct(), "round-0")
+    # Equal sets of links have equal sums of hashes; decimals cannot overflow.
+    mark = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    before, done = links.agg(F.count("*"), mark).first(), False
+    turn = 0
+    while not done:
+        turn += 1
+        links = write(_star(_star(links, large=True), large=False), f"round-{turn}")
+        after = links.agg(F.count("*"), mark).first()
+        done, before = after == before, after
+    nodes = ends.select(F.col("u").alias("node")).union(ends.select("v")).distinct()
+    return (nodes.join(links, nodes["node"] == links["u"], "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
