@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipyard.llm import byte_bpe, mixing, quality_classifier, quality_rules, toxicity, url_filter
+from slipyard.llm import (
+    byte_bpe,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+    url_filter,
+)
 from slipyard.llm.columns import bounded_sample, fold_remainder
 
 TARGET_DOCUMENTS = 20_000
@@ -98,3 +107,16 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     coded = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), bpe), bpe)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one already has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and the one document of it to keep."""
+    groups = near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle=2, percent=80)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -101,3 +102,13 @@ def _cut(owners: list[int], parts: list[bytes], lower: bool, words: bool) -> Tok
     ends = np.cumsum([len(p) + 1 for p in parts])
     owner = np.asarray(owners)[np.searchsorted(ends, start, side="right")]
     return Tokens(LOWER[data] if lower else data, owner, start, end)
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = 4 * CHUNK) -> Iterator[pa.RecordBatch]:
+    """Cuts batches with a column ``text`` into runs of rows that hold about ``size`` characters."""
+    for batch in batches:
+        ends = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()]) // size
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
