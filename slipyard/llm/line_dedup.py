@@ -93,11 +93,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Lines are counted from 0.
     """
     variants = _variants(docs, min_words)
-    earliest = (variants.groupBy("variant").agg(F.min(F.struct("doc_id", "line", "check")).alias("first"),
-                                                F.max(F.struct("doc_id", "line", "check")).alias("last"))
-                .where("first < last").select("variant", "first"))
-    return (variants.join(written(earliest), "variant")
-            .where((F.struct("doc_id", "line", "check") > F.col("first")) & (F.col("check") == F.col("first.check")))
+    # Most variants occur once: only the others carry their lines through further steps.
+    shared = written(variants.groupBy("variant").count().where("count > 1").select("variant"))
+    hits = written(variants.join(shared, "variant"))
+    place = F.struct("doc_id", "line", "check")
+    earliest = hits.groupBy("variant").agg(F.min(place).alias("first"))
+    return (hits.join(earliest, "variant").where((place > F.col("first")) & (F.col("check") == F.col("first.check")))
             .groupBy("doc_id", "line").agg(F.min("first").alias("first"))
             .select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.line").alias("first_line")))

@@ -1,11 +1,12 @@
 """Near-duplicate documents: MinHash signatures joined through a multi-index, then exact sets.
 
 A document's set holds the hashes of its distinct runs of ``shingle`` words.  Its
-signature has SYMBOLS minimum hashes, cut into CHUNKS chunks.  Two signatures that
-differ in fewer than 2 * CHUNKS symbols have, by the pigeonhole principle, a chunk
-with at most one difference.  So each chunk is indexed once for every symbol left out,
-and joining equal keys finds all pairs under that distance.  One more bit per symbol,
-packed into two integers, rejects hopeless pairs before their sets are fetched.
+signature has SYMBOLS minimum hashes; the first CHUNKS * WIDTH are cut into chunks.
+Two signatures that differ there in fewer than 2 * CHUNKS symbols have, by the
+pigeonhole principle, a chunk with at most one difference.  So each chunk is indexed
+once for every symbol left out, and joining equal keys finds all pairs under that
+distance.  One bit per symbol, packed into two integers, rejects hopeless pairs before
+their sets are fetched.
 
 Equal sets are one class from the start, so thousands of copies cost one signature.
 Within a key every class is first paired with the smallest only.  Links confirmed on
@@ -31,8 +32,8 @@ from slipyard.llm.columns import written
 from slipyard.llm.tokens import mix, tokenize
 from slipyard.operators.graph import connected_components
 
-CHUNKS, WIDTH = 16, 8
-SYMBOLS = CHUNKS * WIDTH
+SYMBOLS = 128
+CHUNKS, WIDTH = 12, 7
 # At a similarity of 0.8 a tenth of the bits differ, 12.8 of 128; this is six standard deviations more.
 MAX_BITS = 34
 SLOTS = 1 << 20
@@ -74,9 +75,10 @@ def signature(members: np.ndarray) -> np.ndarray:
 
 def _index_keys(low: np.ndarray) -> np.ndarray:
     """One key per chunk and symbol left out: the hash of the chunk's other symbols."""
-    terms = (mix(low.astype(np.uint64) + PLACES)).reshape(CHUNKS, WIDTH)
+    used = CHUNKS * WIDTH
+    terms = mix(low[:used].astype(np.uint64) + PLACES[:used]).reshape(CHUNKS, WIDTH)
     keys = terms.sum(axis=1, keepdims=True) - terms
-    return mix(keys + PLACES.reshape(CHUNKS, WIDTH)).ravel()
+    return mix(keys + PLACES[:used].reshape(CHUNKS, WIDTH)).ravel()
 
 
 def _signed(docs: DataFrame, shingle: int) -> DataFrame:
@@ -146,10 +148,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         compare, f"a {kind}, b {kind}")
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether the signature bits of two aliased rows differ in few places."""
-    return F.bit_count(F.col(f"{a}.bits_a").bitwiseXOR(F.col(f"{b}.bits_a"))) \
-        + F.bit_count(F.col(f"{a}.bits_b").bitwiseXOR(F.col(f"{b}.bits_b"))) <= MAX_BITS
+def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signature bits differ in few places."""
+    bits = classes.select("id", "bits_a", "bits_b")
+    apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in ("bits_a", "bits_b"))
+    return (pairs.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), F.col("b") == F.col("y.id"))
+            .where(apart <= MAX_BITS).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -163,26 +167,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     same = ["n_shingles", "set_a", "set_b"]
     classes = written(full.groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("bits_a").alias("bits_a"),
                                               F.first("bits_b").alias("bits_b"), F.first("keys").alias("keys")))
-    entry = classes.select("id", "bits_a", "bits_b", F.explode("keys").alias("key"))
-    heads = entry.groupBy("key").agg(F.min(F.struct("id", "bits_a", "bits_b")).alias("h"), F.count("*").alias("n")) \
-        .where("n > 1").select("key", "h.*")
-    near = (entry.alias("m").join(heads.alias("h"), "key").where(F.col("m.id") > F.col("h.id"))
-            .where(_close("m", "h")).select(F.col("m.id").alias("a"), F.col("h.id").alias("b")).distinct())
-    first = written(near)
+    entry = classes.select("id", F.explode("keys").alias("key"))
+    heads = (entry.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+             .where("head < last").select("key", "head"))
+    shared = written(entry.join(heads, "key"))
+    first = written(_close(shared.where("id > head").select(F.col("id").alias("a"), F.col("head").alias("b"))
+                           .distinct(), classes))
     links = written(_confirmed(first, docs, shingle, percent))
-    joined = connected_components(links)
 
     # Keys that still hold several components: pair their members across components.
-    placed = entry.join(joined, F.col("id") == F.col("node"), "left").select(
-        "key", "id", "bits_a", "bits_b", F.coalesce("component", "id").alias("component"))
+    placed = shared.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where("lo <> hi").select("key")
+        .where("lo < hi").select("key")
     rest = written(placed.join(mixed, "key"))
     across = (rest.alias("m").join(rest.alias("h"), "key")
-              .where((F.col("m.component") != F.col("h.component")) & (F.col("m.id") > F.col("h.id")) & _close("m", "h"))
+              .where((F.col("m.component") != F.col("h.component")) & (F.col("m.id") > F.col("h.id")))
               .select(F.col("m.id").alias("a"), F.col("h.id").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
-    more = _confirmed(written(across), docs, shingle, percent)
+    more = _confirmed(written(_close(across, classes)), docs, shingle, percent)
 
     copies = full.join(classes.select(*same, "id"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     component = connected_components(links.union(more).union(copies))

@@ -16,6 +16,7 @@ from slipyard.llm import (
     quality_rules,
     toxicity,
     url_filter,
+    vector_search,
 )
 from slipyard.llm.columns import bounded_sample, fold_remainder
 
@@ -109,10 +110,9 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one already has."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return line_dedup.drop_repeated_lines(docs)
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that an earlier line repeats, exactly or nearly, and where that one stands."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +120,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle=2, percent=80)
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
