@@ -43,10 +43,11 @@ def water_fill(sources: DataFrame, total: Column, max_epochs: float) -> DataFram
     ranked = (sources.withColumn("_usable", F.coalesce(usable, F.lit(False)))
               .withColumn("_cap", F.when(F.col("_usable"), cap).otherwise(0.0))
               .withColumn("_level", F.when(F.col("_usable"), F.col("_cap") / F.col("weight")))
-              .withColumn("_rest", (total - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)))
-                          / F.sum("weight").over(after)))
+              .withColumn("_rest", F.try_divide(total - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)),
+                                                F.sum("weight").over(after))))
     # The level at which the uncapped sources stand: that of the first source it does not fill.
-    level = F.min(F.when(F.col("_usable") & (F.col("_rest") < F.col("_level")), F.col("_rest"))) \
+    # Later ones would have had to leave more to those before them, so theirs is lower.
+    level = F.max(F.when(F.col("_usable") & (F.col("_rest") < F.col("_level")), F.col("_rest"))) \
         .over(Window.partitionBy("_usable"))
     return (ranked.withColumn("_water", level)
             .withColumn("target", F.when(~F.col("_usable"), 0.0)
