@@ -37,6 +37,7 @@ CHUNKS, WIDTH = 12, 7
 # At a similarity of 0.8 a tenth of the bits differ, 12.8 of 128; this is six standard deviations more.
 MAX_BITS = 34
 SLOTS = 1 << 20
+ROUNDS = 3
 
 _rng = np.random.default_rng(5)
 FLIPS = _rng.integers(0, 1 << 32, SYMBOLS, dtype=np.uint32)
@@ -175,19 +176,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                            .distinct(), classes))
     links = written(_confirmed(first, docs, shingle, percent))
 
-    # Keys that still hold several components: pair their members across components.
-    placed = shared.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where("lo < hi").select("key")
-    rest = written(placed.join(mixed, "key"))
-    across = (rest.alias("m").join(rest.alias("h"), "key")
-              .where((F.col("m.component") != F.col("h.component")) & (F.col("m.id") > F.col("h.id")))
-              .select(F.col("m.id").alias("a"), F.col("h.id").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    more = _confirmed(written(_close(across, classes)), docs, shingle, percent)
+    # Keys that still hold several components try other centres; each round joins most of
+    # what is left of a large group.  Then their members are paired across components.
+    tested = first
+    for turn in range(ROUNDS + 1):
+        placed = shared.select("key", "id").join(connected_components(links), F.col("id") == F.col("node"), "left") \
+            .select("key", "id", F.coalesce("component", "id").alias("component"))
+        centre = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")
+        mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                          F.min(centre).alias("c")).where("lo < hi")
+        if turn < ROUNDS:
+            partner = mixed.select("key", F.col("c.id").alias("other"), F.col("c.component").alias("apart"))
+        else:
+            rest = written(placed.join(mixed.select("key"), "key"))
+            partner = rest.select("key", F.col("id").alias("other"), F.col("component").alias("apart"))
+            placed = rest
+        across = (placed.join(partner, "key").where((F.col("component") != F.col("apart"))
+                                                    & ((F.col("id") > F.col("other")) | F.lit(turn < ROUNDS)))
+                  .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+                  .join(tested, ["a", "b"], "left_anti"))
+        close = written(_close(across, classes))
+        links = written(links.union(_confirmed(close, docs, shingle, percent)))
+        tested = tested.union(close)
 
     copies = full.join(classes.select(*same, "id"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    component = connected_components(links.union(more).union(copies))
+    component = connected_components(links.union(copies))
     return (signed.join(component, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

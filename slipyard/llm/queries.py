@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slipyard.llm import (
     byte_bpe,
     line_dedup,
+    lm_scoring,
     mixing,
     near_dedup,
     quality_classifier,
@@ -125,3 +126,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model learned from the other four fifths."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold_remainder(F.col("doc_id")) == 1
+    model = lm_scoring.train(docs.where(~held_out))
+    return lm_scoring.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
