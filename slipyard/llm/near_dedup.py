@@ -37,7 +37,8 @@ CHUNKS, WIDTH = 12, 7
 # At a similarity of 0.8 a tenth of the bits differ, 12.8 of 128; this is six standard deviations more.
 MAX_BITS = 34
 SLOTS = 1 << 20
-ROUNDS = 3
+# Extra centres tried per key; each costs another pass over the texts.
+ROUNDS = 0
 
 _rng = np.random.default_rng(5)
 FLIPS = _rng.integers(0, 1 << 32, SYMBOLS, dtype=np.uint32)
@@ -176,8 +177,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                            .distinct(), classes))
     links = written(_confirmed(first, docs, shingle, percent))
 
-    # Keys that still hold several components try other centres; each round joins most of
-    # what is left of a large group.  Then their members are paired across components.
+    # Keys that still hold several components may try other centres first.  Then their members are paired across components.
     tested = first
     for turn in range(ROUNDS + 1):
         placed = shared.select("key", "id").join(connected_components(links), F.col("id") == F.col("node"), "left") \
