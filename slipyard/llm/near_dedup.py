@@ -11,8 +11,11 @@ their sets are fetched.
 Equal sets are one class from the start, so thousands of copies cost one signature.
 Within a key every class is first paired with the smallest only.  Links confirmed on
 full sets join classes into components, and only keys that still hold several
-components pair the rest, across components.  No link is lost, and a large group of
-near copies never emits all of its pairs.
+components need more.  Short keys pair their members across components.  Keys with many
+members overlap in the same large group of near copies, so they are merged into such
+groups; there every member outside the group's largest component is compared with all
+others, in blocks of bounded size that return links only.  No link is lost, and a large
+group never emits its pairs.
 
 Null and empty texts have empty sets and are linked with nothing.  Texts with fewer
 words than a shingle have their whole sequence as the one member.  Rows that share a
@@ -37,8 +40,9 @@ CHUNKS, WIDTH = 12, 7
 # At a similarity of 0.8 a tenth of the bits differ, 12.8 of 128; this is six standard deviations more.
 MAX_BITS = 34
 SLOTS = 1 << 20
-# Extra centres tried per key; each costs another pass over the texts.
-ROUNDS = 0
+# Keys with more members than this are compared in blocks, which hold about BLOCK shingles a side.
+LONG_KEY = 32
+BLOCK = 1 << 20
 
 _rng = np.random.default_rng(5)
 FLIPS = _rng.integers(0, 1 << 32, SYMBOLS, dtype=np.uint32)
@@ -115,12 +119,11 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return len(np.intersect1d(a, b, assume_unique=True))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _sets(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """(id, members): the full sets of at least the documents ``ids``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     # A bitmap of fixed size tells which texts are worth turning into sets again; a
-    # document that passes by chance is left out by the join.
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    # document that passes by chance is left out by later joins.
     wanted = np.zeros(SLOTS, bool)
     wanted[[r[0] for r in ids.select(_slot("id")).distinct().collect()]] = True
     packed = np.packbits(wanted)
@@ -133,6 +136,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "members"])
 
+    return written(docs.where("doc_id is not null").select("doc_id", "text", _slot("doc_id").alias("slot"))
+                   .mapInArrow(sets, f"id {kind}, members binary"))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    kind = sets.schema["id"].dataType.simpleString()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -140,16 +155,73 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = _shared(x, y)
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
+                pa.array(good, pa.bool_()))
 
-    members = written(docs.where("doc_id is not null").select("doc_id", "text", _slot("doc_id").alias("slot"))
-                      .mapInArrow(sets, f"id {kind}, members binary"))
-    left = members.select(F.col("id").alias("a"), F.col("members").alias("x"))
-    right = members.select(F.col("id").alias("b"), F.col("members").alias("y"))
+    left = sets.select(F.col("id").alias("a"), F.col("members").alias("x"))
+    right = sets.select(F.col("id").alias("b"), F.col("members").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
         compare, f"a {kind}, b {kind}")
 
 
+def links_between(asking: pa.Table, others: pa.Table, percent: int) -> pa.Table:
+    """For each asking set, one similar enough set of every other component among ``others``.
+
+    Both tables have id, component (a number) and members.
+    """
+    sets = [np.frombuffer(m, np.uint64) for m in others.column("members").to_pylist()]
+    size = np.array([len(s) for s in sets], np.int64)
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(sets)), size)[order]
+    theirs = others.column("component").to_numpy()
+    at, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, (own, raw) in enumerate(zip(asking.column("component").to_pylist(), asking.column("members").to_pylist())):
+        members = np.frombuffer(raw, np.uint64)
+        both = np.zeros(len(sets), np.int64)
+        # A slice at a time, as every member may occur in every other set.
+        for part in np.array_split(members, len(members) // 1024 + 1):
+            first, last = np.searchsorted(values, part), np.searchsorted(values, part, side="right")
+            n = last - first
+            place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            both += np.bincount(owner[place], minlength=len(sets))
+        good = np.flatnonzero((100 * both >= percent * (len(members) + size - both)) & (theirs != own))
+        good = good[np.unique(theirs[good], return_index=True)[1]]
+        at.append(np.full(len(good), i))
+        found.append(good)
+    return pa.table([asking.column("id").take(pa.array(np.concatenate(at))),
+                     others.column("id").take(pa.array(np.concatenate(found)))], ["a", "b"])
+
+
+def _linked_in_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different components of a group.
+
+    ``placed`` has id, group, component and n_shingles.  A link between components has an
+    end outside the largest one, so only those members ask.
+    """
+    kind = sets.schema["id"].dataType.simpleString()
+    parts = placed.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    rest = F.col("total") - F.col("main.size")
+    groups = (parts.groupBy("group").agg(F.max(F.struct("n", "component", "size")).alias("main"),
+                                         F.sum("size").alias("total")).where(rest > 0)
+              .select("group", F.col("main.component").alias("main"), F.ceil(rest / BLOCK).alias("asking"),
+                      F.ceil(F.col("total") / BLOCK).alias("asked")))
+    rows = placed.join(groups, "group").join(sets, "id")
+
+    def side(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        # New names for all columns keep the two sides apart.
+        return rows.select(F.col("group").alias("group"), F.col("id").alias("id"),
+                           F.xxhash64("component").alias("component"), F.col("members").alias("members"),
+                           F.pmod(F.xxhash64("id"), F.col(own_count)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)).alias(other))
+
+    asking = side(rows.where(F.col("component") != F.col("main")), "q", "asking", "t", "asked")
+    asked = side(rows, "t", "asked", "q", "asking")
+    block = ["group", "q", "t"]
+    return asking.groupBy(*block).cogroup(asked.groupBy(*block)).applyInArrow(
+        lambda x, y: links_between(x, y, percent), f"a {kind}, b {kind}")
+
+
 def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose signature bits differ in few places."""
     bits = classes.select("id", "bits_a", "bits_b")
@@ -175,29 +247,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     shared = written(entry.join(heads, "key"))
     first = written(_close(shared.where("id > head").select(F.col("id").alias("a"), F.col("head").alias("b"))
                            .distinct(), classes))
-    links = written(_confirmed(first, docs, shingle, percent))
-
-    # Keys that still hold several components may try other centres first.  Then their members are paired across components.
-    tested = first
-    for turn in range(ROUNDS + 1):
-        placed = shared.select("key", "id").join(connected_components(links), F.col("id") == F.col("node"), "left") \
-            .select("key", "id", F.coalesce("component", "id").alias("component"))
-        centre = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                          F.min(centre).alias("c")).where("lo < hi")
-        if turn < ROUNDS:
-            partner = mixed.select("key", F.col("c.id").alias("other"), F.col("c.component").alias("apart"))
-        else:
-            rest = written(placed.join(mixed.select("key"), "key"))
-            partner = rest.select("key", F.col("id").alias("other"), F.col("component").alias("apart"))
-            placed = rest
-        across = (placed.join(partner, "key").where((F.col("component") != F.col("apart"))
-                                                    & ((F.col("id") > F.col("other")) | F.lit(turn < ROUNDS)))
-                  .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-                  .join(tested, ["a", "b"], "left_anti"))
-        close = written(_close(across, classes))
-        links = written(links.union(_confirmed(close, docs, shingle, percent)))
-        tested = tested.union(close)
+    links = written(_confirmed(first, _sets(_ends(first), docs, shingle), percent))
+
+    placed = written(shared.join(connected_components(links), F.col("id") == F.col("node"), "left")
+                     .select("key", "head", "id", F.coalesce("component", "id").alias("component")))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                       (F.count("*") > LONG_KEY).alias("long"))
+             .where("lo < hi").select("key", "long"))
+    rest = written(placed.join(mixed, "key"))
+
+    short = rest.where("not long").select("key", "id", "component")
+    partner = short.select("key", F.col("id").alias("other"), F.col("component").alias("apart"))
+    across = (short.join(partner, "key").where((F.col("component") != F.col("apart")) & (F.col("id") > F.col("other")))
+              .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    close = written(_close(across, classes))
+
+    long = rest.where("long")
+    groups = connected_components(long.select("id", "head"), "id", "head").select(
+        F.col("node").alias("id"), F.col("component").alias("group"))
+    grouped = written(long.select("id", "component").distinct().join(groups, "id")
+                      .join(classes.select("id", "n_shingles"), "id"))
+
+    sets = _sets(_ends(close).union(grouped.select("id")), docs, shingle)
+    links = written(links.union(_confirmed(close, sets, percent)).union(_linked_in_blocks(grouped, sets, percent)))
 
     copies = full.join(classes.select(*same, "id"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     component = connected_components(links.union(copies))
