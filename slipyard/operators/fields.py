@@ -89,12 +89,11 @@ def _found(c: Column) -> Column:
 def extract_fields(text: Column) -> list[Column]:
     """Candidate note number and reception date found in a page's text."""
     number = _found(F.regexp_extract(text, NUMBER_PATTERN, 1))
-    dmy = F.make_date(F.regexp_extract(text, DMY_PATTERN, 3).try_cast("int"),
-                      F.regexp_extract(text, DMY_PATTERN, 2).try_cast("int"),
-                      F.regexp_extract(text, DMY_PATTERN, 1).try_cast("int"))
-    iso = F.make_date(F.regexp_extract(text, ISO_PATTERN, 1).try_cast("int"),
-                      F.regexp_extract(text, ISO_PATTERN, 2).try_cast("int"),
-                      F.regexp_extract(text, ISO_PATTERN, 3).try_cast("int"))
+    def date(pattern: str, *groups: int) -> Column:
+        # An impossible date, such as 99/99/2024, is none.
+        return F.concat_ws("-", *[F.regexp_extract(text, pattern, g) for g in groups]).try_cast("date")
+
+    dmy, iso = date(DMY_PATTERN, 3, 2, 1), date(ISO_PATTERN, 1, 2, 3)
     return [number.alias("found_number"), F.coalesce(dmy, iso).alias("found_date")]
 
 
@@ -111,7 +110,8 @@ def note_fields(notes: DataFrame, attachments: DataFrame, texts: DataFrame) -> D
     a = attachments.dropDuplicates(["attachment_id"]).select(
         "note_id", "storage_path", page_order("page_index", "storage_path").alias("o"))
     t = texts.select("storage_path", "text", *extract_fields(F.col("text")))
-    pages = a.join(t, "storage_path", "left")
+    pages = a.join(t, "storage_path", "left").join(
+        notes.select("note_id", "supplier_name").dropDuplicates(["note_id"]), "note_id")
     has_text = F.coalesce(F.length("text") > 0, F.lit(False))
     per_note = pages.groupBy("note_id").agg(
         F.count(F.lit(1)).alias("pages_read"),
@@ -120,7 +120,7 @@ def note_fields(notes: DataFrame, attachments: DataFrame, texts: DataFrame) -> D
                      F.struct("o", "storage_path", "found_number"))).alias("n"),
         F.min(F.when(F.col("found_date").isNotNull(),
                      F.struct("o", "storage_path", "found_date"))).alias("d"),
-        F.max(F.when(has_text, F.lower("text"))).alias("any_text"),
+        F.max(F.contains(F.lower("text"), F.lower("supplier_name"))).alias("supplier_seen"),
     )
     n = notes.select("note_id", "note_number", "supplier_name", "received_on").join(
         per_note, "note_id", "left")
@@ -128,8 +128,7 @@ def note_fields(notes: DataFrame, attachments: DataFrame, texts: DataFrame) -> D
     found_date = F.col("d.found_date")
     number_ok = _norm(number) == _norm(F.col("note_number"))
     date_ok = found_date == F.col("received_on")
-    supplier_seen = F.coalesce(F.contains(F.col("any_text"), F.lower("supplier_name")),
-                               F.lit(False))
+    supplier_seen = F.coalesce("supplier_seen", F.lit(False))
     status = (F.when(F.coalesce("pages_read", F.lit(0)) == 0, F.lit("no_pages"))
               .when(F.col("text_pages") == 0, F.lit("no_text"))
               .when(number.isNull() & found_date.isNull() & ~supplier_seen, F.lit("not_found"))

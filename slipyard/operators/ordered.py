@@ -136,7 +136,7 @@ def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str],
     wb_before = wb.rowsBetween(Window.unboundedPreceding, -1)
     wb_after = wb.rowsBetween(1, Window.unboundedFollowing)
     carry = summary.select(
-        *part,
+        *[F.col(c).alias(f"_p{i}") for i, c in enumerate(part)],
         *[F.coalesce(F.sum(f"_tc{i}").over(wb_before), F.lit(0)).cast("bigint").alias(f"_cc{i}")
           for i in range(len(counts))],
         *[F.last(f"_bl{i}", ignorenulls=True).over(wb_before)["v"].alias(f"_cl{i}")
@@ -144,7 +144,8 @@ def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[F.first(f"_bf{i}", ignorenulls=True).over(wb_after)["v"].alias(f"_cf{i}")
           for i in range(len(firsts))],
     )
-    out = local.join(carry, part, "inner")
+    # Null keys form a group of their own, as they do in a window.
+    out = local.join(carry, [F.col(c).eqNullSafe(F.col(f"_p{i}")) for i, c in enumerate(part)], "inner")
 
     results = []
     for i, name in enumerate(counts):

@@ -39,14 +39,27 @@ def bucket_of(note_id: str = "note_id", buckets: int = BUCKETS) -> F.Column:
 
 
 def init_table(spark: SparkSession, notes: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Create the corrected-notes table from the stored notes, once."""
-    if sinks.table_exists(spark, path):
+    """Create the corrected-notes table from the stored notes, once.
+
+    A copy that was cut short has no success marker and is written again.
+    """
+    if sinks.table_exists(spark, f"{path}/_SUCCESS"):
         return
     (notes.select(*schemas.NOTES.fieldNames(),
                   F.lit(None).cast("timestamp").alias("rename_at"),
                   F.lit(None).cast("bigint").alias("rename_id"),
                   bucket_of("note_id", buckets).alias("bucket"))
-     .write.partitionBy("bucket").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+    # Overwriting by partition leaves no success marker of its own.
+    sinks.mark_finished(spark, path)
+
+
+def check_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Refuse a bucket count other than the table's, which would miss the notes to correct."""
+    some = spark.read.schema(TABLE).parquet(path).select("note_id", "bucket").limit(100)
+    if some.where(F.col("bucket") != bucket_of("note_id", buckets)).count():
+        raise ValueError(f"the notes table at {path} was not created with {buckets} buckets")
 
 
 def merge_requests(spark: SparkSession, requests: DataFrame, path: str,
@@ -93,7 +106,12 @@ def _swap(spark: SparkSession, stage: str, path: str) -> None:
 
 def start(requests: DataFrame, table: str, checkpoint: str, buckets: int = BUCKETS,
           available_now: bool = True) -> StreamingQuery:
-    """Stream correction requests into the corrected-notes table at ``table``."""
+    """Stream correction requests into the corrected-notes table at ``table``.
+
+    ``buckets`` must be the count the table was created with.
+    """
+    check_buckets(requests.sparkSession, table, buckets)
+
     def run(batch: DataFrame, epoch_id: int) -> None:
         stage = f"{checkpoint.rstrip('/')}/merge/batch={epoch_id}"
         merge_requests(batch.sparkSession, batch, table, buckets, stage)
@@ -110,7 +128,7 @@ def corrected_notes(spark: SparkSession, table: str) -> DataFrame:
 
 
 def apply_renames_stream(spark: SparkSession, tables_dir: str, target: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Read the correction requests as a stream and merge them into the notes table.
 
     The notes table is created from the stored notes under ``target`` (a fresh
@@ -120,11 +138,11 @@ def apply_renames_stream(spark: SparkSession, tables_dir: str, target: str | Non
     from slipyard.sources import tables
     target = (target or work_dir(spark, "renames-stream")).rstrip("/")
     table = f"{target}/notes"
-    init_table(spark, tables.scan_notes(spark, tables_dir), table)
-    reader = spark.readStream.schema(schemas.RENAME_REQUESTS).option(
-        "pathGlobFilter", "bl_rename_requests.parquet")
+    init_table(spark, tables.scan_notes(spark, tables_dir), table, buckets)
+    reader = spark.readStream.schema(schemas.RENAME_REQUESTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(tables_dir)
-    start(stream, table, f"{target}/checkpoint").awaitTermination()
+    # As a pattern, the path may be one file or a folder of files.
+    stream = reader.parquet(f"{tables_dir.rstrip('/')}/bl_rename_requests.parque[t]")
+    start(stream, table, f"{target}/checkpoint", buckets).awaitTermination()
     return corrected_notes(spark, table)

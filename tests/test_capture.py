@@ -7,6 +7,7 @@ from conftest import data_dir
 from oracle import assert_same, rows
 from slipyard import schemas
 from slipyard.operators import capture as ops
+from slipyard.operators.ordered import row_numbers
 from slipyard.plans import capture, result_sql
 
 
@@ -134,3 +135,10 @@ def test_same_bytes_under_two_sequence_numbers_are_two_pages(spark):
 def test_accepted_saves_match_sql(spark):
     d = data_dir("sf0.01")
     assert_same(capture.accepted_capture_saves(spark, d), d, result_sql("ingest_capture_stream"))
+
+
+@pytest.mark.parametrize("blocks", [1, 4])
+def test_rows_without_a_key_are_numbered_too(spark, blocks):
+    rows = spark.createDataFrame([(None if i % 2 else "k", i) for i in range(10)], "key string, place int")
+    got = row_numbers(rows, ["key"], ["place"], "n", blocks).collect()
+    assert {r.place: r.n for r in got} == {i: i // 2 + 1 for i in range(10)}

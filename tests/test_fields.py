@@ -24,18 +24,23 @@ def test_typed_fields_are_checked_against_page_text(spark):
         ("n2", "BL0045789", "Acme", d, ts),
         ("n3", "77", "Acme", d, ts),
         ("n4", "88", "Acme", d, ts),
+        ("n5", "99", "Acme", d, ts),
     ], schemas.NOTES)
     attachments = spark.createDataFrame([
         ("a1", "n1", 0, "/p/n1_0_a1.jpg"),
         ("a2", "n1", 1, "/p/n1_1_a2.jpg"),
         ("a3", "n2", 0, "/p/n2_0_a3.jpg"),
         ("a4", "n3", 0, "/p/n3_0_a4.jpg"),
+        ("a5", "n5", 0, "/p/n5_0_a5.jpg"),
+        ("a6", "n5", 1, "/p/n5_1_a6.jpg"),
     ], schemas.ATTACHMENTS)
     pages = spark.createDataFrame([
         ("/p/n1_0_a1.jpg", _jpeg_with_comment("Primeurs Dupont - BL 2024/000123 - livré le 12/03/2024")),
         ("/p/n1_1_a2.jpg", _jpeg_with_comment("page 2")),
         ("/p/n2_0_a3.jpg", _jpeg_with_comment("Bon BL0045789 du 2024-03-11")),
         ("/p/n3_0_a4.jpg", b"\xff\xd8\xff\xd9"),
+        ("/p/n5_0_a5.jpg", _jpeg_with_comment("Acme, 99/99/2024")),
+        ("/p/n5_1_a6.jpg", _jpeg_with_comment("zone 2")),
     ], "storage_path string, content binary")
     texts = fields.read_page_text(pages)
     got = {r.note_id: r for r in fields.note_fields(notes, attachments, texts).collect()}
@@ -45,6 +50,8 @@ def test_typed_fields_are_checked_against_page_text(spark):
     assert got["n2"].found_date == dt.date(2024, 3, 11) and not got["n2"].date_matches
     assert got["n3"].status == "no_text"
     assert got["n4"].status == "no_pages" and got["n4"].pages_read == 0
+    # The supplier stands on the first page only, with a date that doesn't exist.
+    assert got["n5"].supplier_seen and got["n5"].found_date is None
 
 
 def test_a_failing_reader_marks_the_page(spark):

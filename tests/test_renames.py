@@ -109,3 +109,36 @@ def test_rename_merge_redoes_a_swap_cut_short(spark, tmp_path, monkeypatch):
     assert len(_names(spark, table)) < 20
     rename_stream.merge_requests(spark, reqs, table, buckets=4, stage=str(stage))
     assert _names(spark, table) == expected
+
+
+def test_rename_stream_redoes_an_unfinished_copy_and_reads_folder_tables(spark, tmp_path):
+    # Made-up notes and requests, stored as folders of files.
+    notes = spark.createDataFrame([(f"n{i}", "1", "Acme", None, _ts(0)) for i in range(9)], schemas.NOTES)
+    requests = spark.createDataFrame([(1, "n3", "Other", _ts(1))], schemas.RENAME_REQUESTS)
+    notes.write.parquet(str(tmp_path / "bl_notes.parquet"))
+    requests.write.parquet(str(tmp_path / "bl_rename_requests.parquet"))
+    target = tmp_path / "target"
+    (target / "notes" / "_temporary").mkdir(parents=True)
+    run = dict(target=str(target), buckets=4)
+    got = rename_stream.apply_renames_stream(spark, str(tmp_path), **run)
+    assert {r.note_id: r.supplier_name for r in got.collect()} == {
+        f"n{i}": "Other" if i == 3 else "Acme" for i in range(9)}
+    with pytest.raises(ValueError, match="buckets"):
+        rename_stream.apply_renames_stream(spark, str(tmp_path), str(target), buckets=5)
+    # New files are taken in after a restart.
+    spark.createDataFrame([(2, "n4", "Third", _ts(2))], schemas.RENAME_REQUESTS).write.mode("append").parquet(
+        str(tmp_path / "bl_rename_requests.parquet"))
+    got = rename_stream.apply_renames_stream(spark, str(tmp_path), **run)
+    assert {r.note_id for r in got.where("supplier_name <> 'Acme'").collect()} == {"n3", "n4"}
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "mixed"])
+def test_a_chain_of_a_thousand_names_is_one_component(spark, order):
+    names = list(range(1000))
+    if order == "descending":
+        names = [0, *names[:0:-1]]
+    elif order == "mixed":
+        names = [i * 377 % 1000 for i in names]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long")
+    got = connected_components(edges).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
