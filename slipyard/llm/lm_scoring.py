@@ -143,7 +143,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                       (n * (F.log10(F.coalesce("p", F.lit(model.unknown)))
                             + F.log10(F.coalesce("backoff", F.lit(1.0))))).alias("score")))
     nothing = F.lit(0)
-    double = (_counted(docs, 2, True).join(model.pairs, ["first", "second"])
+    # One hash for both words keeps the rows to shuffle narrow.
+    pair = F.xxhash64("first", "second").alias("pair")
+    double = (_counted(docs, 2, True).select("doc_id", pair, "n").join(model.pairs.select(pair, "gain"), "pair")
               .select("doc_id", nothing.alias("n"), nothing.alias("known"), F.lit(0.0).alias("base"),
                       (F.col("n") * F.col("gain")).alias("score")))
     return single.union(double).groupBy("doc_id").agg(
