@@ -79,10 +79,15 @@ def _counted(texts: DataFrame, size: int, by_text: bool) -> DataFrame:
         run, f"doc_id {kind}, " * by_text + ", ".join(f"{c} long" for c in names) + ", n long")
 
 
-def discounts(counts: DataFrame, most: int = MAX_DISCOUNTED) -> list[float]:
-    """Katz's factors for counts 0 to ``most``; 1 where the counts of counts don't allow one."""
+def discounts(counts: DataFrame, once: int | None = None, most: int = MAX_DISCOUNTED) -> list[float]:
+    """Katz's factors for counts 0 to ``most``; 1 where the counts of counts don't allow one.
+
+    ``once`` is the number of things seen once, if ``counts`` leaves them out.
+    """
     seen = dict(counts.where(F.col("n") <= most + 1).groupBy("n").count().collect())
     factors = [1.0] * (most + 1)
+    if once is not None:
+        seen[1] = once
     n1 = seen.get(1, 0)
     large = (most + 1) * seen.get(most + 1, 0) / n1 if n1 else 1.0
     for r in range(1, most + 1):
@@ -116,11 +121,14 @@ def train(texts: DataFrame) -> Model:
     whole = max(tokens, 1) if known < tokens else tokens + 1
     words = counts.withColumn("p", discounted(F.col("n"), factors) / whole)
 
-    every = written(_counted(texts, 2, False).groupBy("first", "second").agg(F.sum("n").alias("n")))
-    factors = discounts(every)
+    # Most pairs occur once.  They aren't stored: all pairs but the others are theirs.
+    often = written(_counted(texts, 2, False).groupBy("first", "second").agg(F.sum("n").alias("n"))
+                    .where(F.col("n") >= MIN_PAIRS))
+    ends = counts.where(F.col("first") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    factors = discounts(often, tokens - ends - often.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     second = words.select(F.col("first").alias("second"), "p")
     # One more event per first word is set aside, so there is always something to back off to.
-    stored = written(every.where(F.col("n") >= MIN_PAIRS).join(second, "second")
+    stored = written(often.join(second, "second")
                      .join(counts.select("first", F.col("n").alias("of")), "first")
                      .select("first", "second", "p", (discounted(F.col("n"), factors) / (F.col("of") + 1)).alias("q")))
     backoff = stored.groupBy("first").agg(((1 - F.sum("q")) / (1 - F.sum("p"))).alias("backoff"))
