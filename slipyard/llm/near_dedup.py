@@ -13,9 +13,9 @@ Within a key every class is first paired with the smallest only.  Links confirme
 full sets join classes into components, and only keys that still hold several
 components need more.  Short keys pair their members across components.  Keys with many
 members overlap in the same large group of near copies, so they are merged into such
-groups; there every member outside the group's largest component is compared with all
-others, in blocks of bounded size that return links only.  No link is lost, and a large
-group never emits its pairs.
+groups by the components they share; there every member outside the group's largest
+component is compared with all others, in blocks of bounded size that return links only.
+No link is lost, and a large group never emits its pairs.
 
 Null and empty texts have empty sets and are linked with nothing.  Texts with fewer
 words than a shingle have their whole sequence as the one member.  Rows that share a
@@ -249,11 +249,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                            .distinct(), classes))
     links = written(_confirmed(first, _sets(_ends(first), docs, shingle), percent))
 
-    placed = written(shared.join(connected_components(links), F.col("id") == F.col("node"), "left")
-                     .select("key", "head", "id", F.coalesce("component", "id").alias("component")))
+    parts = written(connected_components(links))
+    placed = written(shared.join(parts, F.col("id") == F.col("node"), "left")
+                     .select("key", "id", F.coalesce("component", "id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                        (F.count("*") > LONG_KEY).alias("long"))
-             .where("lo < hi").select("key", "long"))
+             .where("lo < hi").select("key", "lo", "long"))
     rest = written(placed.join(mixed, "key"))
 
     short = rest.where("not long").select("key", "id", "component")
@@ -263,15 +264,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     close = written(_close(across, classes))
 
     long = rest.where("long")
-    groups = connected_components(long.select("id", "head"), "id", "head").select(
-        F.col("node").alias("id"), F.col("component").alias("group"))
-    grouped = written(long.select("id", "component").distinct().join(groups, "id")
+    groups = connected_components(long.select("component", "lo"), "component", "lo").select(
+        F.col("component").alias("group"), F.col("node").alias("component"))
+    grouped = written(long.select("id", "component").distinct().join(groups, "component")
                       .join(classes.select("id", "n_shingles"), "id"))
 
     sets = _sets(_ends(close).union(grouped.select("id")), docs, shingle)
-    links = written(links.union(_confirmed(close, sets, percent)).union(_linked_in_blocks(grouped, sets, percent)))
-
-    copies = full.join(classes.select(*same, "id"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    component = connected_components(links.union(copies))
-    return (signed.join(component, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    more = written(_confirmed(close, sets, percent).union(_linked_in_blocks(grouped, sets, percent)))
+
+    # Texts that share a doc_id are linked too.
+    rows = written(signed.join(classes.select(*same, "id"), same, "left")
+                   .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("id")).alias("id")))
+    several = rows.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    more = more.union(rows.join(several.select("doc_id", "a"), "doc_id").where("id > a").select("a", "id"))
+
+    # The new links join whole components, so only those take part in the second search.
+    part = parts.select(F.col("node").alias("id"), F.col("component").alias("part"))
+    ends = (more.join(part.withColumnsRenamed({"id": "a", "part": "part_a"}), "a", "left")
+            .join(part.withColumnsRenamed({"id": "b", "part": "part_b"}), "b", "left")
+            .select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")))
+    whole = connected_components(ends).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    component = (classes.select("id").distinct().join(part, "id", "left")
+                 .withColumn("part", F.coalesce("part", "id")).join(whole, "part", "left")
+                 .select("id", F.coalesce("whole", "part").alias("component")))
+    return rows.join(component, "id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
