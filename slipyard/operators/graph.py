@@ -2,9 +2,9 @@
 
 Large-star and small-star steps alternate.  Each keeps the components as they are and
 links nodes to ever smaller ones: large-star hangs a node's larger neighbours on the
-smallest node around it, small-star its smaller ones.  When a pair of steps changes
-nothing, every component is a star around its smallest node.  The number of rounds
-grows with the logarithm of the graph's size, for chains in any order too.
+smallest node around it, small-star its smaller ones, until every component is a star
+around its smallest node.  The number of rounds grows with the logarithm of the graph's
+size, for chains in any order too.
 
 Every round is written as Parquet to the session's shared checkpoint folder and read
 back, so plans stay short, size estimates start afresh from the files, and a lost
@@ -33,6 +33,13 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.where("v < u").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every linked node has one smaller neighbour, which has none itself."""
+    ends = links.selectExpr("u AS node", "1 AS up", "0 AS down").union(links.selectExpr("v", "0", "1"))
+    others = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+    return others.agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """(node, component) for every node of the edges; component is its smallest node.
 
@@ -46,19 +53,14 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    ends = write(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
-        F.col("u").isNotNull() & F.col("v").isNotNull()).distinct(), "edges")
-    links = write(ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                  .distinct(), "round-0")
-    # Equal sets of links have equal sums of hashes; decimals cannot overflow.
-    mark = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
-    before, done = links.agg(F.count("*"), mark).first(), False
+    u, v = F.col(src), F.col(dst)
+    ends = write(edges.where(u.isNotNull() & v.isNotNull())
+                 .select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "round-0")
+    links = ends.where("u <> v")
     turn = 0
-    while not done:
+    while not _all_stars(links):
         turn += 1
         links = write(_star(_star(links, large=True), large=False), f"round-{turn}")
-        after = links.agg(F.count("*"), mark).first()
-        done, before = after == before, after
     nodes = ends.select(F.col("u").alias("node")).union(ends.select("v")).distinct()
     return (nodes.join(links, nodes["node"] == links["u"], "left")
             .select("node", F.coalesce("v", "node").alias("component")))
