@@ -14,10 +14,10 @@ combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipyard.functions.text import is_blank, strip_ws
+from slipyard.functions.text import canonical_name, is_blank, strip_ws
 
 
 def usable_requests(requests: DataFrame) -> DataFrame:
@@ -86,3 +86,35 @@ def rename_links(notes: DataFrame, requests: DataFrame) -> DataFrame:
     r = usable_requests(requests).select("note_id", "new_name")
     joined = r.join(notes.select("note_id", "supplier_name"), "note_id", "inner")
     return joined.select(F.col("supplier_name").alias("a"), F.col("new_name").alias("b")).distinct()
+
+
+def supplier_history(notes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every name each note carried in turn, with the request that set it and when.
+
+    Version 1 is the stored name.  Stored names and requests are sorted together within
+    their note, so one shuffle serves the search for changes and the numbering.
+    """
+    stored = notes.select("note_id", F.lit(0).alias("later"), "supplier_name",
+                          F.lit(None).cast("bigint").alias("request_id"),
+                          F.lit(None).cast("timestamp").alias("changed_at"))
+    asked = usable_requests(requests).select("note_id", F.lit(1), "new_name", "request_id", "requested_at")
+    in_turn = Window.partitionBy("note_id").orderBy("later", "changed_at", "request_id", "supplier_name")
+    known = F.first("later").over(in_turn) == 0
+    new = (F.col("later") == 0) | ~F.col("supplier_name").eqNullSafe(F.lag("supplier_name").over(in_turn))
+    return (stored.union(asked).withColumn("kept", known & new).where("kept")
+            .select("note_id", F.row_number().over(in_turn).alias("version"), "supplier_name", "request_id",
+                    "changed_at", F.lead("changed_at").over(in_turn).alias("replaced_at")))
+
+
+def standard_spellings(notes: DataFrame) -> DataFrame:
+    """(old_name, standard): for each stored supplier name, the spelling most notes of its supplier carry.
+
+    Names of one supplier differ only in case, accents, Unicode form or spacing.  Ties go
+    to the smallest name in code-point order.
+    """
+    names = (notes.where("supplier_name is not null").groupBy("supplier_name").agg(F.count("*").alias("n"))
+             .withColumn("supplier", canonical_name("supplier_name")))
+    best = names.groupBy("supplier").agg(
+        F.min(F.struct((-F.col("n")).alias("rank"), "supplier_name")).alias("best"))
+    return names.join(best, "supplier").select(
+        F.col("supplier_name").alias("old_name"), F.col("best.supplier_name").alias("standard"))

@@ -44,6 +44,29 @@ def apply_supplier_renames(spark: SparkSession, tables_dir: str,
     return tables.read_table(spark, path, schemas.NOTES)
 
 
+def note_supplier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each supplier name a note carried and when it changed, which renaming in place loses."""
+    return ops.supplier_history(tables.scan_notes(spark, tables_dir),
+                                tables.scan_rename_requests(spark, tables_dir))
+
+
+def standardise_supplier_names(spark: SparkSession, tables_dir: str,
+                               out_path: str | None = None) -> DataFrame:
+    """Give every supplier one spelling: write the corrected notes table, return old and new names.
+
+    The table of spellings is stored first, so that both results use one count of the names.
+    """
+    notes = tables.scan_notes(spark, tables_dir)
+    folder = work_dir(spark, "standard-names")
+    ops.standard_spellings(notes).write.parquet(f"{folder}/spellings")
+    spellings = spark.read.parquet(f"{folder}/spellings")
+    fixed = (notes.join(spellings, notes["supplier_name"] == spellings["old_name"], "left")
+             .withColumn("old_name", F.col("supplier_name")).withColumn("supplier_name", F.col("standard")))
+    fixed.select(notes.columns).write.parquet(out_path or f"{folder}/notes")
+    return fixed.select("note_id", "supplier_name", "old_name",
+                        (~F.col("supplier_name").eqNullSafe(F.col("old_name"))).alias("changed"))
+
+
 def supplier_rename_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier names linked through correction requests, grouped into clusters."""
     notes = tables.scan_notes(spark, tables_dir)

@@ -1,4 +1,6 @@
 import datetime as dt
+import unicodedata
+from collections import Counter
 
 import pytest
 
@@ -8,6 +10,7 @@ from slipyard import schemas
 from slipyard.operators import renames as ops
 from slipyard.operators.graph import connected_components
 from slipyard.plans import result_sql, renames
+from slipyard.sources import tables
 from slipyard.streaming import renames as rename_stream
 
 JOBS = {
@@ -16,6 +19,7 @@ JOBS = {
     "rename_audit": renames.rename_audit,
     "apply_supplier_renames": renames.apply_supplier_renames,
     "supplier_rename_clusters": renames.supplier_rename_clusters,
+    "note_supplier_history": renames.note_supplier_history,
 }
 
 
@@ -64,6 +68,25 @@ def test_components_follow_long_chains(spark):
     assert got["z"] == "x" and len(got) == 44
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_every_supplier_gets_its_most_frequent_spelling(spark, tmp_path, sf):
+    d = data_dir(sf)
+    notes = tables.scan_notes(spark, d).collect()
+    spellings = {}
+    for name, n in Counter(r.supplier_name for r in notes if r.supplier_name is not None).items():
+        plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+        spellings.setdefault(" ".join(plain.lower().split()), []).append((-n, name))
+    standard = {name: min(found)[1] for found in spellings.values() for _, name in found}
+    want = Counter((r.note_id, standard.get(r.supplier_name), r.supplier_name,
+                    standard.get(r.supplier_name) != r.supplier_name) for r in notes)
+    out = f"{tmp_path}/notes"
+    got = renames.standardise_supplier_names(spark, d, out)
+    assert Counter(map(tuple, got.collect())) == want
+    stored = tables.read_table(spark, out, schemas.NOTES).collect()
+    assert Counter(map(tuple, stored)) == Counter(
+        tuple((r.asDict() | {"supplier_name": standard.get(r.supplier_name)}).values()) for r in notes)
+
+
 def _stream_table(spark, tmp_path):
     d = dt.date(2024, 1, 1)
     notes = spark.createDataFrame([(f"n{i:02d}", f"BL-{i}", "Acme", d, _ts(0)) for i in range(20)],
