@@ -1,112 +1,249 @@
-"""Line deduplication across documents with a deletion-neighbourhood join.
-
-Two lines count as the same if they are equal but for one run of words of at most a
-fifth of the shorter line (at least one word).  Deleting single words would give a
-line as many variants as it has words.  Instead a line is cut into blocks of that
-size, and each variant deletes one block: prefix up to the block, and as many words
-from the end as make up the rest.  Whatever word is changed, added or missing, both
-lines have a variant without it, so equal variants find every such pair, with about
-ten variants for a line of any length.  A line also emits variants for being the
-longer of the two by one word.
-
-Lines that share a variant are joined through its hash.  What is left of both is
-compared by its length and a second hash, which confirms that their distance is at
-most the deleted block.  The line of the earliest document, and there the earliest
-line, stays.  A line is dropped if any earlier line is the same in this sense, even one
-that is dropped itself.
-
-Lines with fewer than ``min_words`` words are too common to tell anything and stay, as
-do white space and the order of what is left.  Case of A-Z is ignored.  Null texts have
-no lines.  Rows that share a ``doc_id`` keep their lines apart from other documents' but
+"""Line deduplication across documents by the number of words in which lines differ.
+
+Two lines are the same if one turns into the other by changing, adding or leaving out
+at most a fifth of the shorter line's words, rounded down.  Lines of fewer than five
+words stay.  Case of A-Z and the white space between words don't count.
+
+Equal lines are found by a hash and go on as one.  For the others, a line's pairs of
+neighbouring words are put into one order for all lines, those with a long second word first,
+as they are rare.  The line is indexed by the first pairs of that order, up to where they
+hold one more pair without common words than words may differ, or by all of them.  An
+edit touches only one of such pairs, so one at least survives in both lines; the first of
+all that survive is then among the indexed pairs of both.  Lines that share an indexed
+pair are compared word by word, each with the earlier ones until one is the same.
+
+The line of the earliest document, and there the earliest line, stays.  A line is
+dropped if any earlier line is the same in this sense, even one that is dropped itself.
+White space and the order of what is left stay.  Null texts and blank lines are never
+repeats.  Rows that share a ``doc_id`` keep their lines apart from other documents' but
 are cleaned alike; rows without ``doc_id`` come last and stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipyard.llm.columns import written
 from slipyard.llm.tokens import BASE, INVERSE, mix, portions, powers, tokenize
 
-MIN_WORDS = 5
-BLOCKS = 5
-
-
-def line_variants(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Line number and two hashes of every variant of the lines words[start:end]."""
-    up, down = powers(BASE, len(words) + 1), powers(INVERSE, len(words) + 1)
-    sums = np.zeros((2, len(words) + 1), np.uint64)
-    np.cumsum(np.stack([words, mix(words)]) * up[:-1], axis=1, out=sums[:, 1:])
-    found = []
-    for longer_by in (0, 1):
-        shorter = end - start - longer_by
-        block = np.maximum(1, shorter // BLOCKS)
-        n = -(-shorter // block)
-        line = np.repeat(np.arange(len(start)), n)
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        kept = (shorter - block)[line]
-        head = np.minimum(place * block[line], kept)
-        first, last = start[line], end[line]
-        tail = last - (kept - head)
-        # The tail is moved to where it would stand if the block had never been there.
-        whole = (sums[:, first + head] - sums[:, first]) * down[first] \
-            + (sums[:, last] - sums[:, tail]) * down[tail] * up[head]
-        found.append((line, *mix(whole + mix(kept.astype(np.uint64)))))
-    return tuple(np.concatenate(c) for c in zip(*found))
-
-
-def _variants(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line, variant, check) for every variant of every line that is long enough."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
+SHARE = 5  # one word in so many may differ
+CELLS = 1 << 22
+
+
+def index_keys(words: np.ndarray, length: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of the word pairs that the lines words[start:end] are indexed by."""
+    n = end - start - 1
+    line = np.repeat(np.arange(len(n)), n)
+    first = np.cumsum(n) - n
+    at = np.arange(len(line)) - first[line] + start[line]
+    pair = mix(mix(words[at]) * BASE + words[at + 1])
+    order = np.lexsort((pair, -length[at + 1], line))
+    # One free place between lines keeps neighbours apart.
+    place, pair = (at - start[line] + first[line] + line + 1)[order], pair[order]
+    free = np.ones(len(line) + len(n) + 2, bool)
+    missing, used = (end - start) // SHARE + 1, np.zeros(len(n), np.int64)
+    active = np.flatnonzero(n > 0)
+    while len(active):
+        p = place[first[active] + used[active]]
+        apart = free[p]
+        for near in (-1, 0, 1):
+            free[p[apart] + near] = False
+        missing[active] -= apart
+        used[active] += 1
+        active = active[(missing[active] > 0) & (used[active] < n[active])]
+    chosen = np.arange(len(line)) - first[line] < used[line]
+    return line[chosen], pair[chosen]
+
+
+def within(words: np.ndarray, a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether lines that begin at ``a`` and ``b`` differ in at most a fifth of the shorter one's words."""
+    bound = np.minimum(size_a, size_b) // SHARE
+    good = np.abs(size_a - size_b) <= bound
+    order = np.flatnonzero(good)
+    order = order[np.argsort(size_a[order], kind="stable")]
+    while len(order):
+        # The longest lines left, as many as fit: distances along a band around the diagonal.
+        width = 2 * int(bound[order].max()) + 1
+        now, order = np.split(order[::-1], [max(1, CELLS // 8 // width)])
+        order = order[::-1]
+        reach, rows = width // 2, int(size_a[now].max())
+        shift = np.arange(width)
+        far = np.int32(1 << 20)
+        cost = np.where(shift >= reach, shift - reach, far).astype(np.int32) * np.ones((len(now), 1), np.int32)
+        last = np.zeros(len(now), np.int32)
+        n, m, limit = size_a[now], size_b[now], bound[now]
+        alive = np.arange(len(now))
+        for i in range(rows + 1):
+            ended = n[alive] == i
+            if ended.any():
+                done = alive[ended]
+                last[done] = cost[ended, m[done] - n[done] + reach]
+            going = ~ended & (cost.min(axis=1) <= limit[alive])
+            last[alive[~ended & ~going]] = far
+            if not going.all():
+                alive, cost = alive[going], cost[going]
+            if not len(alive):
+                break
+            j = i + shift - reach
+            other = words[np.clip(b[now[alive]][:, None] + j, 0, len(words) - 1)]
+            step = cost + (other != words[a[now[alive]] + i][:, None])
+            step[:, (j < 0)] = far
+            step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
+            cost = (np.minimum.accumulate(step - shift, axis=1) + shift).astype(np.int32)
+        good[now] = last <= limit
+    return good
+
+
+def earliest_same(group: np.ndarray, words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each line, the first line before it in its group that is the same, or -1.
+
+    Groups stand together; ``words`` holds the words of all lines, one line after the other.
+    """
+    start = np.cumsum(size) - size
+    head = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
+    head = np.repeat(head, np.diff(head, append=len(group)))
+    # An edit changes the parity of at most two of these counts.
+    parity = np.zeros((len(size), 32), np.uint8)
+    for k in range(0, len(size), 1 << 14):
+        part = size[k:k + (1 << 14)]
+        own = words[start[k]:start[k] + part.sum()]
+        count = np.bincount(np.repeat(np.arange(len(part)), part) * 256 + (own & 255), minlength=256 * len(part))
+        parity[k:k + len(part)] = np.packbits((count & 1).astype(np.uint8)).reshape(-1, 32)
+    parity = parity.view(np.uint64)
+    found = np.full(len(size), -1)
+    asking, other = np.arange(len(size)), head.copy()
+    while len(asking := asking[other[asking] < asking]):
+        with_ = other[asking]
+        apart = np.bitwise_count(parity[asking] ^ parity[with_]).sum(axis=1)
+        close = np.flatnonzero(apart <= 2 * (np.minimum(size[asking], size[with_]) // SHARE))
+        x, y = asking[close], with_[close]
+        same = close[within(words, start[x], start[y], size[x], size[y])]
+        found[asking[same]] = with_[same]
+        other[asking] += 1
+        asking = np.delete(asking, same)
+    return found
+
+
+def _lines(docs: DataFrame, schema: str, columns: Callable) -> DataFrame:
+    """Rows that ``columns`` makes of the lines of each batch of texts.
+
+    It gets the words' hashes and lengths; of each line that isn't blank the first word and the end,
+    two hashes, its row and its number in the text; and the batch.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             split = [(t or "").split("\n") for t in batch.column("text").to_pylist()]
-            size = np.array([len(x) for x in split])
-            chunks = [(t.hashes(), t.owner) for t in tokenize([x for lines in split for x in lines], words=True)]
-            words, owner = (np.concatenate(c) for c in zip(*chunks))
+            count = np.array([len(x) for x in split])
+            chunks = [(t.hashes(), t.end - t.start, t.owner)
+                      for t in tokenize([x for lines in split for x in lines], words=True)]
+            words, length, owner = (np.concatenate(c) for c in zip(*chunks))
             start = np.flatnonzero(np.diff(owner, prepend=-1))
-            end = np.append(start[1:], len(words))
-            long = end - start >= min_words
+            end = np.append(start[1:], len(words))[:len(start)]
+            long = end - start >= SHARE
             start, end = start[long], end[long]
-            at, variant, check = line_variants(words, start, end)
-            line = owner[start][at]
-            doc = np.repeat(np.arange(len(split)), size)[line]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)),
-                 pa.array((line - (np.cumsum(size) - size)[doc]).astype(np.int32)),
-                 pa.array(variant.view(np.int64)), pa.array((check >> np.uint64(33)).astype(np.int32))],
-                ["doc_id", "line", "variant", "check"])
-
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        run, f"doc_id {kind}, line int, variant long, check int")
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+            sums = np.zeros((2, len(words) + 1), np.uint64)
+            np.cumsum(np.stack([words, mix(words)]) * powers(BASE, len(words)), axis=1, out=sums[:, 1:])
+            whole, check = mix((sums[:, end] - sums[:, start]) * powers(INVERSE, len(words) + 1)[start]
+                               + (end - start).astype(np.uint64))
+            check = (check >> np.uint64(33)).astype(np.int32)
+            row = np.repeat(np.arange(len(split)), count)[owner[start]]
+            number = owner[start] - (np.cumsum(count) - count)[row]
+            made = columns(words, length, start, end, whole, check, row, number, batch)
+            yield pa.RecordBatch.from_arrays(list(made.values()), list(made))
+
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, schema)
+
+
+def _places(words, length, start, end, whole, check, row, number, batch) -> dict[str, pa.Array]:
+    return {"doc_id": batch.column("doc_id").take(pa.array(row)), "line": pa.array(number.astype(np.int32)),
+            "id": pa.array(whole.view(np.int64)), "check": pa.array(check)}
+
+
+def _fuzzy(start: np.ndarray, end: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """One of each different line that is long enough to differ in a word."""
+    once = np.unique(whole, return_index=True)[1]
+    return once[(end - start)[once] >= SHARE]
+
+
+def _keys(words, length, start, end, whole, check, row, number, batch) -> dict[str, pa.Array]:
+    use = _fuzzy(start, end, whole)
+    line, key = index_keys(words, length, start[use], end[use])
+    return {"key": pa.array(key.view(np.int64)), "id": pa.array(whole[use][line].view(np.int64))}
+
+
+def _contents(words, length, start, end, whole, check, row, number, batch) -> dict[str, pa.Array]:
+    use, short = _fuzzy(start, end, whole), (words >> np.uint64(32)).astype(np.uint32)
+    return {"id": pa.array(whole[use].view(np.int64)),
+            "words": pa.array([short[a:b].tobytes() for a, b in zip(start[use], end[use])], pa.binary())}
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, first) of lines that repeat an earlier one of their key; rows come ordered by key and place."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        size = pc.binary_length(rows.column("words")).to_numpy().astype(np.int64) // 4
+        words = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint32)
+        found = earliest_same(rows.column("key").to_numpy(), words, size)
+        at = np.flatnonzero(found >= 0)
+        ids = rows.column("id").to_numpy()
+        return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[found[at]])], ["id", "first"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        # The last key may go on in the next batch.
+        cut = int(np.searchsorted(key, key[-1]))
+        if held and held[0].column("key")[-1].as_py() != key[0] or cut:
+            yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield compare(pa.Table.from_batches(held))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line, first_doc_id, first_line) of every line that an earlier one repeats.
 
     Lines are counted from 0.
     """
-    variants = _variants(docs, min_words)
-    # Most variants occur once: only the others carry their lines through further steps.
-    shared = written(variants.groupBy("variant").count().where("count > 1").select("variant"))
-    hits = written(variants.join(shared, "variant"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = written(_lines(docs, f"doc_id {kind}, line int, id long, check int", _places))
     place = F.struct("doc_id", "line", "check")
-    earliest = hits.groupBy("variant").agg(F.min(place).alias("first"))
-    return (hits.join(earliest, "variant").where((place > F.col("first")) & (F.col("check") == F.col("first.check")))
+    own = written(places.groupBy("id").agg(F.min(place).alias("place")))
+    by_key = Window.partitionBy("key")
+    shared = written(_lines(docs, "key long, id long", _keys)
+                     .withColumn("lo", F.min("id").over(by_key)).withColumn("hi", F.max("id").over(by_key))
+                     .where("lo < hi").select("key", "id").distinct())
+    # Near copies share many keys: of those with the same lines one is enough.
+    lines = [F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"),
+             F.bit_xor(F.xxhash64("id")).alias("mark")]
+    enough = shared.groupBy("key").agg(*lines).groupBy("lo", "hi", "n", "mark").agg(F.min("key").alias("key"))
+    shared = written(shared.join(enough.select("key"), "key"))
+    contents = (_lines(docs, "id long, words binary", _contents).join(shared.select("id").distinct(), "id", "left_semi")
+                .dropDuplicates(["id"]).join(own, "id"))
+    near = (shared.join(contents, "id").repartition("key").sortWithinPartitions("key", "place")
+            .select("key", "id", "words").mapInArrow(_compared, "id long, first long").distinct())
+    earlier = (near.join(own.select(F.col("id").alias("first"), F.col("place").alias("near")), "first")
+               .groupBy("id").agg(F.min("near").alias("near")))
+    first = own.join(earlier, "id", "left").select(
+        "id", F.coalesce("near", "place").alias("first"), F.when(F.col("near").isNull(), F.col("place.check")).alias("same"))
+    return (places.join(first, "id")
+            .where((place > F.col("first")) & F.coalesce(F.col("check") == F.col("same"), F.lit(True)))
             .groupBy("doc_id", "line").agg(F.min("first").alias("first"))
             .select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.line").alias("first_line")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines, with ``dropped``: the numbers of the lines taken out."""
-    dropped = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
+    dropped = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(
         F.sort_array(F.collect_list("line")).alias("dropped"))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
     return (docs.drop("dropped").join(dropped, F.col("doc_id") == F.col("_id"), "left").drop("_id")
