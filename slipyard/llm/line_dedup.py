@@ -1,8 +1,9 @@
 """Line deduplication across documents by the number of words in which lines differ.
 
 Two lines are the same if one turns into the other by changing, adding or leaving out
-at most a fifth of the shorter line's words, rounded down.  Lines of fewer than five
-words stay.  Case of A-Z and the white space between words don't count.
+at most a fifth of the shorter line's words, rounded down.  So lines of fewer than five
+words, and texts without white space, are the same only if they are equal.  Case of A-Z
+and the white space between words don't count.
 
 Equal lines are found by a hash and go on as one.  For the others, a line's pairs of
 neighbouring words are put into one order for all lines, those with a long second word first,
@@ -145,8 +146,6 @@ def _lines(docs: DataFrame, schema: str, columns: Callable) -> DataFrame:
             words, length, owner = (np.concatenate(c) for c in zip(*chunks))
             start = np.flatnonzero(np.diff(owner, prepend=-1))
             end = np.append(start[1:], len(words))[:len(start)]
-            long = end - start >= SHARE
-            start, end = start[long], end[long]
             sums = np.zeros((2, len(words) + 1), np.uint64)
             np.cumsum(np.stack([words, mix(words)]) * powers(BASE, len(words)), axis=1, out=sums[:, 1:])
             whole, check = mix((sums[:, end] - sums[:, start]) * powers(INVERSE, len(words) + 1)[start]
