@@ -1,10 +1,10 @@
 """Scoring texts with a Katz backoff language model of word pairs.
 
-Tokens are words, with A-Z lower-cased, and one end per text.  A pair seen at least
-MIN_PAIRS times in training has the share of its count after its first word, discounted
-by Good-Turing up to MAX_DISCOUNTED.  Any other pair backs off: the weight of the first
+Tokens are words, with A-Z lower-cased, and one end per text.  A pair seen in
+training has the share of its count after its first word, discounted by Good-Turing up
+to MAX_DISCOUNTED.  Longer runs of words are not part of the model.  Any other pair backs off: the weight of the first
 word times the probability of the second.  Backoff weights are exact: the probability
-that discounting and rare pairs leave over, divided by the probability of all words that
+that discounting leaves over, divided by the probability of all words that
 no stored pair follows the first word with.  Words are smoothed in the same way, and the
 words seen once tell how likely a new word is; all unknown words are one token.
 
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from slipyard.llm.columns import written
 from slipyard.llm.tokens import mix, portions, tokenize
 
-MIN_PAIRS = 2
 MAX_DISCOUNTED = 5
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -79,15 +78,10 @@ def _counted(texts: DataFrame, size: int, by_text: bool) -> DataFrame:
         run, f"doc_id {kind}, " * by_text + ", ".join(f"{c} long" for c in names) + ", n long")
 
 
-def discounts(counts: DataFrame, once: int | None = None, most: int = MAX_DISCOUNTED) -> list[float]:
-    """Katz's factors for counts 0 to ``most``; 1 where the counts of counts don't allow one.
-
-    ``once`` is the number of things seen once, if ``counts`` leaves them out.
-    """
+def discounts(counts: DataFrame, most: int = MAX_DISCOUNTED) -> list[float]:
+    """Katz's factors for counts 0 to ``most``; 1 where the counts of counts don't allow one."""
     seen = dict(counts.where(F.col("n") <= most + 1).groupBy("n").count().collect())
     factors = [1.0] * (most + 1)
-    if once is not None:
-        seen[1] = once
     n1 = seen.get(1, 0)
     large = (most + 1) * seen.get(most + 1, 0) / n1 if n1 else 1.0
     for r in range(1, most + 1):
@@ -121,14 +115,11 @@ def train(texts: DataFrame) -> Model:
     whole = max(tokens, 1) if known < tokens else tokens + 1
     words = counts.withColumn("p", discounted(F.col("n"), factors) / whole)
 
-    # Most pairs occur once.  They aren't stored: all pairs but the others are theirs.
-    often = written(_counted(texts, 2, False).groupBy("first", "second").agg(F.sum("n").alias("n"))
-                    .where(F.col("n") >= MIN_PAIRS))
-    ends = counts.where(F.col("first") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    factors = discounts(often, tokens - ends - often.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    seen = written(_counted(texts, 2, False).groupBy("first", "second").agg(F.sum("n").alias("n")))
+    factors = discounts(seen)
     second = words.select(F.col("first").alias("second"), "p")
     # One more event per first word is set aside, so there is always something to back off to.
-    stored = written(often.join(second, "second")
+    stored = written(seen.join(second, "second")
                      .join(counts.select("first", F.col("n").alias("of")), "first")
                      .select("first", "second", "p", (discounted(F.col("n"), factors) / (F.col("of") + 1)).alias("q")))
     backoff = stored.groupBy("first").agg(((1 - F.sum("q")) / (1 - F.sum("p"))).alias("backoff"))
