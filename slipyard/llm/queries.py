@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slipyard.llm import (
     byte_bpe,
+    license_scan,
     line_dedup,
     lm_scoring,
     mixing,
@@ -31,6 +32,12 @@ URL_RULES = [
     url_filter.Rule("com/fr/", "allow"),
     url_filter.Rule("com/de/", "block"),
 ]
+LICENSE_PHRASES = [
+    license_scan.Passage("GNU General Public License", "gpl"),
+    license_scan.Passage("Apache License", "apache"),
+    license_scan.Passage("CC BY", "cc-by"),
+    license_scan.Passage("MIT License", "mit"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -136,3 +143,17 @@ def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scoring.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes, and how much of a notice it holds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    places, notices = F.col("places"), F.col("notices")
+    return license_scan.scan(docs, LICENSE_PHRASES).select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.get(places, F.lit(0))["start"].cast("long").alias("first_word"),
+        F.get(places, F.size(places) - 1)["start"].cast("long").alias("last_word"),
+        joined(places["label"]).alias("base_labels"),
+        joined(F.concat(places["label"], notices["label"])).alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["share"]), F.lit(0.0))).alias("score"))
