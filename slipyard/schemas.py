@@ -73,6 +73,21 @@ RENAME_REQUESTS = T.StructType(
     ]
 )
 
+SCANS = T.StructType(
+    [
+        T.StructField("scan_id", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+PRINT_SAMPLES = T.StructType(
+    [
+        T.StructField("sample_id", T.LongType()),
+        T.StructField("character", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 # Stored table name -> declared schema.
 TABLES: dict[str, T.StructType] = {
     "bl_notes": NOTES,
@@ -82,4 +97,6 @@ TABLES: dict[str, T.StructType] = {
     "bl_submission_photos": SUBMISSION_PHOTOS,
     "bl_capture_log": CAPTURE_LOG,
     "bl_rename_requests": RENAME_REQUESTS,
+    "bl_scans": SCANS,
+    "bl_print_samples": PRINT_SAMPLES,
 }
