@@ -245,6 +245,33 @@ def duplicate_note_saves(notes: DataFrame, window_seconds: int = 3600,
                     "copies"))
 
 
+def merge_note_copies(notes: DataFrame, attachments: DataFrame, page_files: DataFrame,
+                      copies: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Attachment rows of every note once the copies of a note are merged into the first.
+
+    ``copies`` has the note_id and group_id of :func:`duplicate_note_saves`.  A page goes if
+    an earlier copy has a page with the same file bytes; pages without a file, or with an
+    empty one, and equal pages of one copy stay.  Pages are numbered from 0: copies by entry,
+    then by their old index, those without one last.
+    """
+    place = F.struct("entered_at", F.col("note_id").alias("copy")).alias("place")
+    merged = (notes.select("note_id", place).join(copies.select("note_id", "group_id"), "note_id", "left"))
+    pages = distinct_attachments(attachments).join(merged, "note_id")
+    # Bytes are digested where they are read; only pages of merged notes are compared.
+    digests = (page_files.where(F.octet_length("content") > 0)
+               .select("storage_path", F.sha2("content", 256).alias("digest")))
+    seen = pages.where("group_id is not null").join(digests, "storage_path").select("group_id", "digest", "attachment_id", "place")
+    first = seen.groupBy("group_id", "digest").agg(F.min("place").alias("first"))
+    repeats = seen.join(first, ["group_id", "digest"]).where("first < place").select("attachment_id")
+    last = F.lit(1 << 40)
+    kept = pages.join(repeats, "attachment_id", "left_anti").select(
+        "attachment_id", F.coalesce("group_id", "note_id").alias("note_id"), "storage_path",
+        F.col("place.entered_at").alias("entered_at"), F.col("place.copy").alias("copy"),
+        F.coalesce(page_order("page_index", "storage_path").cast("long"), last).alias("old_index"))
+    return row_numbers(kept, ["note_id"], ["entered_at", "copy", "old_index", "attachment_id"], "page_index",
+                       blocks, start=0).select("attachment_id", "note_id", "page_index", "storage_path")
+
+
 def note_number_collisions(notes: DataFrame) -> DataFrame:
     """Lower-cased note numbers held by two notes or more."""
     return (notes.groupBy(F.lower("note_number").alias("note_number"))

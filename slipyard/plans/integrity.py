@@ -107,6 +107,23 @@ def duplicate_note_saves(spark: SparkSession, tables_dir: str,
     return ops.duplicate_note_saves(tables.scan_notes(spark, tables_dir), blocks=blocks)
 
 
+def merge_retried_saves(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge notes that retried saves stored more than once; return the merged attachment rows.
+
+    Writes ``<target>/bl_notes.parquet`` without the merged copies and
+    ``<target>/bl_attachments.parquet`` with every page once, new tables beside the old ones.
+    """
+    target = target or work_dir(spark, "merged-notes")
+    notes, kept_copies = tables.scan_notes(spark, tables_dir), f"{target}/copies"
+    ops.duplicate_note_saves(notes).write.parquet(kept_copies)
+    copies = spark.read.parquet(kept_copies)
+    notes.join(copies.where("not keep"), "note_id", "left_anti").write.parquet(tables.table_path(target, "bl_notes"))
+    rows = ops.merge_note_copies(notes, tables.scan_attachments(spark, tables_dir),
+                                 tables.scan_page_files(spark, tables_dir), copies)
+    rows.write.parquet(tables.table_path(target, "bl_attachments"))
+    return tables.scan_attachments(spark, target).select("attachment_id", "note_id", "page_index", "storage_path")
+
+
 def note_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Note numbers held by several notes, compared lower-cased."""
     return ops.note_number_collisions(tables.scan_notes(spark, tables_dir))
