@@ -7,19 +7,24 @@ bytes, so every file gives one row: ``file_name``, ``path``, ``length``,
 ``modified_at`` and ``content``.  Names starting with ``_`` or ``.`` are
 hidden files and are skipped, as in Spark.
 
-As a stream, the offset is the (modification time, name) of the newest file
-taken in; each micro-batch takes the files that sort after the previous offset.
-Offsets live in the query's checkpoint, so a restarted query resumes where it
-stopped and never takes a file in twice.  Files must land complete, with their
-own landing time as modification time (write elsewhere, then move in).
+As a stream, each file name is taken in once, whatever the file's time.  A *record*
+folder, given as an option beside the query's checkpoint, holds the names taken so far
+with the number of the batch that took them; that number is the stream's offset.  A batch
+is every name in the folder that the record lacks.  It is written to the record before
+Spark hears of the new offset, so a restarted query finds the same files under the same
+number.  From time to time the record is put together in one file, without the names that
+have left the landing folder, so it stays as small as the folder's listing.  Files must land
+complete (write elsewhere, then move in).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -34,6 +39,7 @@ SCHEMA = ("file_name string, path string, length bigint, modified_at timestamp,
           "content binary")
 FORMAT = "slipyard_landing"
 FILES_PER_PARTITION = 64
+BATCHES_PER_RECORD_FILE = 16
 
 
 def _list(folder: str) -> list[tuple[int, str, str, int]]:
@@ -83,36 +89,89 @@ class _BatchReader(DataSourceReader):
         return _read(partition, self.folder)
 
 
+class _Record:
+    """The names taken in, each with the number of its batch, kept as JSON files.
+
+    ``<n>.json`` holds the names of batch n, ``<n>.all.json`` those of all batches up to n.
+    """
+
+    def __init__(self, folder: str):
+        from pyarrow import fs as pafs
+        self.fs, self.base = resolve(folder.rstrip("/"))
+        self.fs.create_dir(self.base, recursive=True)
+        found = self.fs.get_file_info(pafs.FileSelector(self.base))
+        numbers = sorted((int(i.base_name.split(".")[0]), i.base_name.endswith(".all.json"), i.path)
+                         for i in found if i.base_name.endswith(".json"))
+        self.whole = max((n for n, whole, _ in numbers if whole), default=0)
+        self.last = max((n for n, _, _ in numbers), default=0)
+        self.taken: dict[str, int] = {}
+        self.own: list[tuple[int, str]] = []
+        for n, whole, path in numbers:
+            if n > self.whole or (whole and n == self.whole):
+                with self.fs.open_input_stream(path) as f:
+                    self.taken.update(json.loads(f.read()))
+
+    def _write(self, name: str, taken: dict[str, int]) -> None:
+        # Written under another name first, so that a stop never leaves half a file.
+        draft = f"{self.base}/{uuid.uuid4().hex}.draft"
+        with self.fs.open_output_stream(draft) as f:
+            f.write(json.dumps(taken).encode())
+        self.fs.move(draft, f"{self.base}/{name}")
+
+    def add(self, names: list[str]) -> None:
+        batch = dict.fromkeys(names, self.last + 1)
+        self._write(f"{self.last + 1}.json", batch)
+        self.last += 1
+        self.own.append((self.last, f"{self.base}/{self.last}.json"))
+        self.taken.update(batch)
+
+    def put_together(self, upto: int, present: set[str]) -> None:
+        """One file for all finished batches; the files of this run that it replaces go."""
+        self._write(f"{upto}.all.json", {k: n for k, n in self.taken.items() if n <= upto and k in present})
+        self.taken = {k: n for k, n in self.taken.items() if n > upto or k in present}
+        self.whole = upto
+        for n, path in self.own:
+            if n <= upto:
+                self.fs.delete_file(path)
+        self.own = [(n, path) for n, path in self.own if n > upto]
+
+
 class _StreamReader(DataSourceStreamReader):
-    def __init__(self, folder: str, per: int):
-        self.folder = folder
-        self.per = per
+    def __init__(self, folder: str, per: int, record: str):
+        self.folder, self.per, self.folder_of_record = folder, per, record
+        self._record: _Record | None = None
+
+    def record(self) -> _Record:
+        if self._record is None:
+            self._record = _Record(self.folder_of_record)
+        return self._record
 
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "name": ""}
+        return {"batch": 0}
 
     def latestOffset(self) -> dict:
-        files = _list(self.folder)
-        if not files:
-            return self.initialOffset()
-        mtime, name, _, _ = files[-1]
-        return {"mtime_ns": mtime, "name": name}
+        record = self.record()
+        new = [name for _, name, _, _ in _list(self.folder) if name not in record.taken]
+        if new:
+            record.add(new)
+        return {"batch": record.last}
 
     def partitions(self, start: dict, end: dict):
-        lo = (start["mtime_ns"], start["name"])
-        hi = (end["mtime_ns"], end["name"])
-        files = [f for f in _list(self.folder) if lo < (f[0], f[1]) <= hi]
-        return _partitions(files, self.per)
+        base = resolve(self.folder)[1]
+        names = sorted(k for k, n in self.record().taken.items() if start["batch"] < n <= end["batch"])
+        return _partitions([(0, name, f"{base}/{name}", 0) for name in names], self.per)
 
     def read(self, partition):
         return _read(partition, self.folder)
 
     def commit(self, end: dict) -> None:
-        return None
+        record = self.record()
+        if end["batch"] - record.whole >= BATCHES_PER_RECORD_FILE:
+            record.put_together(end["batch"], {name for _, name, _, _ in _list(self.folder)})
 
 
 class LandingFiles(DataSource):
-    """``spark.read.format("slipyard_landing").load(folder)``, or ``readStream``."""
+    """``spark.read.format("slipyard_landing").load(folder)``, or :func:`read_stream`."""
 
     @classmethod
     def name(cls) -> str:
@@ -132,8 +191,10 @@ class LandingFiles(DataSource):
                                                                  FILES_PER_PARTITION)))
 
     def streamReader(self, schema):
-        return _StreamReader(self._folder(), int(self.options.get("filesPerPartition",
-                                                                  FILES_PER_PARTITION)))
+        record = self.options.get("record")
+        if not record:
+            raise ValueError("a landing stream needs the option record: a folder of its own for the names taken in")
+        return _StreamReader(self._folder(), int(self.options.get("filesPerPartition", FILES_PER_PARTITION)), record)
 
 
 def register(spark: SparkSession) -> None:
@@ -145,3 +206,12 @@ def register(spark: SparkSession) -> None:
     """
     ship_by_value(__name__)
     spark.dataSource.register(LandingFiles)
+
+
+def read_stream(spark: SparkSession, folder: str, record: str) -> DataFrame:
+    """The files landing in ``folder`` as a stream, each taken in once.
+
+    ``record`` is a folder for this query alone, kept as long as its checkpoint.
+    """
+    register(spark)
+    return spark.readStream.format(FORMAT).option("record", record).load(folder)
