@@ -5,7 +5,7 @@ import re
 import pytest
 
 from conftest import data_dir
-from slipyard.plans import integrity, reports, search
+from slipyard.plans import capture, integrity, pages, reports, search
 
 
 def _plan(df) -> str:
@@ -40,3 +40,16 @@ def test_reports_use_partial_aggregation_without_python(spark):
                 reports.approx_distinct_suppliers_monthly):
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", [capture.dedupe_captures, capture.assemble_capture_sessions, pages.read_page_blobs])
+def test_page_bytes_are_not_sorted(spark, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan
+    with_bytes = [line for line in plan.splitlines()
+                  if re.search(r"(Sort|SortAggregate|Window) ?[\[(]", line) and re.search(r"\bcontent#", line)]
+    assert not with_bytes
