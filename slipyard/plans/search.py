@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slipyard.operators import search as ops
+from slipyard.operators import term_lists
 from slipyard.sources import tables
 
 SUPPLIER_TERM = "primeurs"
@@ -76,3 +77,14 @@ def latest_notes_per_supplier(spark: SparkSession, tables_dir: str,
                               limit: int = LIMIT) -> DataFrame:
     """The latest notes of every supplier."""
     return ops.latest_notes_per_supplier(tables.scan_notes(spark, tables_dir), limit)
+
+
+def search_note_list(spark: SparkSession, tables_dir: str, limit: int = LIMIT) -> DataFrame:
+    """Which stored notes match the suppliers and numbers on incoming forms, all searched at once."""
+    terms = term_lists.searches(tables.scan_submissions(spark, tables_dir))
+    return term_lists.search_list(terms, tables.scan_notes(spark, tables_dir), limit)
+
+
+def suggest_known_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored supplier that each name typed on a form most likely means."""
+    return term_lists.suggest_names(tables.scan_submissions(spark, tables_dir), tables.scan_notes(spark, tables_dir))

@@ -12,7 +12,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +40,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/slipyard/{job}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared work folder and read back, for results used more than once."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local Python I/O can use the path."""
     if path.startswith("file://"):
