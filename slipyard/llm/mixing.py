@@ -63,7 +63,7 @@ def mix(docs: DataFrame, weigh, share: float, max_epochs: float, seed: int = 0)
     within slices of the hash order, so a source with a large part of all rows is
     spread over many tasks.
     """
-    sized = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = (docs.drop("source_size", "target", "taken").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
              .withColumn("_order", F.xxhash64(F.col("doc_id"), F.lit(seed)))
              .withColumn("_slice", F.pmod(F.col("_order"), F.lit(SLICES))))
     slices = sized.groupBy("source", "_slice").agg(F.sum("size").alias("_n"))
@@ -87,14 +87,10 @@ def mix(docs: DataFrame, weigh, share: float, max_epochs: float, seed: int = 0)
 
 
 def repeat(mixed: DataFrame) -> DataFrame:
-    """One row per repetition of each mixed document; the last may hold only its first words."""
-    n = F.col("size")
-    copies = F.when(n > 0, F.ceil(F.col("taken") / n)).otherwise(0).cast("int")
-    rows = mixed.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
-    words = F.col("taken") - (F.col("_copy") - 1) * n
-    # Cutting text keeps its white space: everything up to the end of the last word taken.
-    head = F.regexp_extract("text", r"(?s)^[\x20\x09-\x0D]*", 0)
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)),
-                               1, words.cast("int")), "")
-    return (rows.withColumn("text", F.when(words < n, F.concat(head, cut)).otherwise(F.col("text")))
+    """One row for each time that a mixed document comes in, always with its whole text.
+
+    A document of which the mix takes a part comes in once more if that is half of it or more.
+    """
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return (mixed.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
             .drop("_copy", "size", "source_size", "target", "taken"))

@@ -7,6 +7,7 @@ Python object per token.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 CHUNK = 1 << 20
+SPACE = re.compile(rb"[ \t-\r]")
 
 # Byte classes: 0 white space, 1 letters and all bytes beyond ASCII, 2 digits, 3 other signs.
 CLASSES = np.full(256, 3, np.uint8)
@@ -58,15 +60,20 @@ class Tokens:
 
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[int, bytes]]:
-    """Texts as bytes, long ones cut at white space into parts of about CHUNK bytes."""
+    """Texts as bytes, long ones cut at white space into parts of about CHUNK bytes.
+
+    A word longer than that stays whole in a part of its own size.
+    """
     for i, text in enumerate(texts):
         raw = (text or "").encode("utf-8", "surrogatepass")
         at = 0
         while len(raw) - at > CHUNK:
-            cut = max(raw.rfind(s, at, at + CHUNK) for s in (b" ", b"\n", b"\t"))
-            cut = at + CHUNK if cut <= at else cut
-            yield i, raw[at:cut]
-            at = cut
+            last = max(raw.rfind(s, at + 1, at + CHUNK) for s in (b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c"))
+            if last <= at:
+                gap = SPACE.search(raw, at + CHUNK)
+                last = gap.start() if gap else len(raw)
+            yield i, raw[at:last]
+            at = last
         yield i, raw[at:] if at else raw
 
 

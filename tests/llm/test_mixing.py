@@ -1,3 +1,5 @@
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,8 +53,21 @@ def test_mix_meets_targets_and_repeats_texts(spark):
         own = [r for r in rows if r["source"] == source]
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 1
         assert all(r["taken"] <= 2 * r["size"] for r in own)
-    words = mixing.repeat(mixed).select(F.size(F.array_remove(F.split("text", " "), "")).alias("n")).groupBy().sum("n")
-    assert words.first()[0] == sum(r["taken"] for r in rows)
+
+
+def test_repeated_documents_stay_whole(spark):
+    weigh = lambda s: s.withColumn("weight", F.when(F.col("source") == "a", 5.0).otherwise(1.0))
+    mixed = mixing.mix(docs(spark).dropDuplicates(["doc_id"]).withColumn("target", F.lit("z")), weigh, 1.2, 2)
+    texts = {r["doc_id"]: r["text"] for r in docs(spark).collect()}
+    copies = collections.Counter()
+    for r in mixing.repeat(mixed).collect():
+        assert r["text"] == texts[r["doc_id"]]
+        copies[r["doc_id"]] += 1
+    for source in ("a", "b", None):
+        own = [r for r in mixed.collect() if r["source"] == source]
+        assert all(abs(copies[r["doc_id"]] * r["size"] - r["taken"]) <= r["size"] / 2 for r in own)
+        # At most one document of a source is taken in part.
+        assert abs(sum(copies[r["doc_id"]] * r["size"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2 + 1
 
 
 def test_mix_of_nothing(spark):
