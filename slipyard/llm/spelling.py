@@ -84,10 +84,10 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head = np.flatnonzero(np.diff(tile[a:b], prepend=tile[a] ^ 1))
             size = np.diff(head, append=b - a)
             end = np.repeat(head + size, size)
-            # A group of two blocks compares the rows of one with those of the other.
-            second = np.add.reduceat(side[a:b], head)
-            low = np.where(np.repeat(second > 0, size), np.repeat(head + size - second, size), np.arange(b - a) + 1)
-            low = np.where(side[a:b] > 0, end, low)
+            # Rows of a whole group (side 0) meet those after them; of two blocks (sides 1 and 2),
+            # the rows of the first meet those of the second, if it has any.
+            second = np.repeat(np.add.reduceat((side[a:b] == 2).astype(np.int64), head), size)
+            low = np.choose(side[a:b], [np.arange(b - a) + 1, end - second, end])
             words = own.column("word").to_pylist()
             i, j = one_edit_apart(words, low, end, part[a:b] * m // SEGMENTS, (part[a:b] + 1) * m // SEGMENTS, m)
             one, other = np.concatenate([i, j]), np.concatenate([j, i])
@@ -132,9 +132,10 @@ def near_words(words: DataFrame, block: int = BLOCK) -> DataFrame:
     large = (dealt.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > block)
              .select("key", F.ceil(F.col("size") / block).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("word"), F.coalesce("blocks", F.lit(1))).cast("int")
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
     rows = (dealt.join(large, "key", "left").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-            .select("longer", "part", "word", "n", (F.col("own") > F.col("other")).cast("int").alias("side"),
+            .select("longer", "part", "word", "n", side.alias("side"),
                     F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("tile")))
     found = (rows.repartition("longer", "tile")
              .sortWithinPartitions("longer", "tile", "part", "side", F.desc("n"), "word")
