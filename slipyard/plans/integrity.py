@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slipyard import schemas
 from slipyard.functions.text import canonical_name
 from slipyard.operators import integrity as ops
-from slipyard.session import work_dir
+from slipyard.session import stored, work_dir
 from slipyard.sources import sinks, tables
 
 
@@ -63,11 +63,26 @@ def note_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                               tables.scan_page_files(spark, tables_dir))
 
 
-def repair_missing_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attachment rows to rebuild for stored files of known notes that have none."""
-    return ops.rebuild_missing_attachments(tables.scan_page_files(spark, tables_dir),
-                                           tables.scan_attachments(spark, tables_dir),
-                                           tables.scan_notes(spark, tables_dir))
+def repair_missing_attachments(spark: SparkSession, tables_dir: str,
+                               attachments_path: str | None = None) -> DataFrame:
+    """Add rows for stored files of known notes that have none; returns the rows added.
+
+    They go into the attachment table at ``attachments_path``, which starts as a copy of the
+    stored one if it doesn't exist.  Running it again on that table adds and returns nothing.
+    """
+    path = attachments_path or work_dir(spark, "repaired-attachment-rows")
+    if not sinks.table_exists(spark, path):
+        tables.scan_attachments(spark, tables_dir).write.parquet(path)
+    return _append_missing(spark, path, tables_dir)
+
+
+def _append_missing(spark: SparkSession, attachments_path: str, tables_dir: str) -> DataFrame:
+    current = tables.read_table(spark, attachments_path, schemas.ATTACHMENTS)
+    rows = stored(ops.rebuild_missing_attachments(tables.scan_page_files(spark, tables_dir), current,
+                                                  tables.scan_notes(spark, tables_dir)), "rebuilt-attachments")
+    if not rows.isEmpty():
+        sinks.append(rows, attachments_path)
+    return rows
 
 
 def append_missing_attachments(spark: SparkSession, attachments_path: str,
@@ -77,16 +92,7 @@ def append_missing_attachments(spark: SparkSession, attachments_path: str,
     The rows are computed against that same table, so running it again adds
     nothing.  Returns the number of rows appended.
     """
-    current = tables.read_table(spark, attachments_path, schemas.ATTACHMENTS)
-    rows = ops.rebuild_missing_attachments(tables.scan_page_files(spark, tables_dir), current,
-                                           tables.scan_notes(spark, tables_dir))
-    staged = work_dir(spark, "rebuilt-attachments")
-    rows.write.mode("overwrite").parquet(staged)
-    staged_rows = spark.read.schema(schemas.ATTACHMENTS).parquet(staged)
-    n = staged_rows.count()
-    if n:
-        sinks.append(staged_rows, attachments_path)
-    return n
+    return _append_missing(spark, attachments_path, tables_dir).count()
 
 
 def unsaved_submission_photos(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,12 @@ def test_rebuilt_attachments_are_appended_once(spark, tmp_path):
     assert spark.read.parquet(table).count() == before + expected
     assert integrity.append_missing_attachments(spark, table, d) == 0
     assert spark.read.parquet(table).count() == before + expected
+
+
+def test_repaired_rows_are_appended_once(spark, tmp_path):
+    d, table = data_dir("sf0.01"), str(tmp_path / "attachments")
+    before = spark.read.parquet(f"{d}/bl_attachments.parquet").count()
+    added = integrity.repair_missing_attachments(spark, d, table)
+    assert added.count() > 0 and spark.read.parquet(table).count() == before + added.count()
+    assert integrity.repair_missing_attachments(spark, d, table).count() == 0
+    assert spark.read.parquet(table).count() == before + added.count()
