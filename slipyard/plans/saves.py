@@ -33,14 +33,6 @@ SAVES = "submission_key string, note_id string, pages long, refused long, first_
 SUPPLIER = "primeurs"
 
 
-def _add_missing(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: str) -> None:
-    """Append the rows whose key the table doesn't hold yet."""
-    held = sinks.read_or_empty(spark, path, schema).select(key)
-    new = work_dir(spark, "new-rows")
-    rows.join(held, key, "left_anti").write.parquet(new)
-    sinks.append(spark.read.schema(schema).parquet(new), path)
-
-
 def save(spark: SparkSession, submissions: DataFrame, photos: DataFrame, target: str,
          write: ingest.PageWriter | None = None) -> DataFrame:
     """Store every valid submission as a note entered when it was submitted, with checked pages.
@@ -59,21 +51,21 @@ def save(spark: SparkSession, submissions: DataFrame, photos: DataFrame, target:
     pages, content = ingest.pages_to_write(valid, photos, target)
     checks = photos.select(attachment_id_for("submission_key", "capture_seq").alias("attachment_id"),
                            is_complete_jpeg("content").alias("analysis_ok")).dropDuplicates(["attachment_id"])
-    _add_missing(spark, checks.join(pages.select("attachment_id"), "attachment_id", "left_semi"),
+    sinks.append_missing(spark, checks.join(pages.select("attachment_id"), "attachment_id", "left_semi"),
                  f"{target}/checks", CHECKS, "attachment_id")
 
     written, _ = ingest.store_pages(spark, pages, target, content, ingest.PHOTO_KEY, write)
     errors = written.where("error is not null").select("storage_path", "error")
     refused = pages.join(errors, "storage_path")
     with arrow_batch_rows(spark):
-        _add_missing(spark, refused.join(content, list(ingest.PHOTO_KEY)), f"{target}/unsaved", UNSAVED, "attachment_id")
+        sinks.append_missing(spark, refused.join(content, list(ingest.PHOTO_KEY)), f"{target}/unsaved", UNSAVED, "attachment_id")
     failed = refused.groupBy("submission_key").agg(F.count("*").alias("refused"), F.min("error").alias("reason"))
     lost = F.coalesce("refused", F.lit(0)).cast("long")
     report = valid.join(failed, "submission_key", "left").select(
         "submission_key", "note_id", F.col("page_count").cast("long").alias("pages"), lost.alias("refused"),
         F.when(lost > 0, "failed").otherwise("saved").alias("first_status"),
         F.when(lost > 0, F.format_string("%d of %d pages were not stored: %s", lost, "page_count", "reason")).alias("error"))
-    _add_missing(spark, report, f"{target}/saves", SAVES, "submission_key")
+    sinks.append_missing(spark, report, f"{target}/saves", SAVES, "submission_key")
     return sinks.read_or_empty(spark, f"{target}/saves", SAVES).join(valid.select("submission_key"), "submission_key", "left_semi")
 
 
