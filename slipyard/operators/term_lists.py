@@ -39,7 +39,7 @@ def _pieces(text: Column, size: Column) -> Column:
             .otherwise(F.array()))
 
 
-def _with_pieces(terms: DataFrame) -> DataFrame:
+def with_pieces(terms: DataFrame) -> DataFrame:
     """The valid terms with their LIKE pattern and the pieces that every match must hold."""
     pattern = F.concat(F.lit("%"), F.col("term"), F.lit("%"))
     # A backslash may stand before a wildcard or another backslash only.
@@ -63,7 +63,7 @@ def search_list(terms: DataFrame, notes: DataFrame, limit: int = 50) -> DataFram
     value = lambda field, column: F.struct(F.lit(field).alias("field"), F.lower(column).alias("value"))
     rows = notes.select("note_id", "entered_at", F.inline(F.array(value("supplier", "supplier_name"), value("number", "note_number"))))
     values = stored(rows.groupBy("field", "value").agg(F.count("*").alias("notes")), "distinct-values")
-    asked = stored(_with_pieces(terms), "searched-pieces")
+    asked = stored(with_pieces(terms), "searched-pieces")
     sizes = [r["size"] for r in asked.select("size").distinct().collect()]
     index = stored(values.select("field", "value", F.explode(F.array_distinct(F.concat(
         F.array().cast("array<string>"), *[_pieces(F.col("value"), F.lit(n)) for n in sizes]))).alias("piece")), "value-pieces")
