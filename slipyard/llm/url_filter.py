@@ -71,13 +71,15 @@ def lexical_features(pages: DataFrame) -> DataFrame:
 
 def judge(pages: DataFrame, rules: list[Rule], train_rows: int = TRAIN_ROWS, rounds: int = 10,
           depth: int = 4) -> DataFrame:
-    """The pages with ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
+    """The pages with ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``, other columns unchanged.
 
     The trees learn from at most ``train_rows`` URLs that a rule decides.
     """
     host, path = split_url(F.col("url"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "block_score")]
-    parts = pages.select(*kept, host.alias("host"), path.alias("path"))
+    # Packed away, the pages' own columns can't clash with the features.
+    parts = pages.select(F.struct(*kept).alias("_page"), "url", host.alias("host"), path.alias("path"))
+    own = [F.col("_page")[c].alias(c) for c in kept]
     ruled = parts.withColumn("_rule", decide(F.col("host"), F.col("path"), rules))
     rule, by_rule = F.col("_rule")["rule"].alias("rule"), F.col("_rule")["verdict"]
 
@@ -88,7 +90,7 @@ def judge(pages: DataFrame, rules: list[Rule], train_rows: int = TRAIN_ROWS, rou
     blocked, n = labelled.agg(F.sum("label"), F.count("*")).first()
     if not n or blocked in (0, n):
         only = F.lit("block" if n and blocked else "allow")
-        return ruled.select(*kept, "host", "path", rule, F.coalesce(by_rule, only).alias("verdict"),
+        return ruled.select(*own, "host", "path", rule, F.coalesce(by_rule, only).alias("verdict"),
                             F.lit(float(bool(n and blocked))).alias("block_score"))
 
     # One rate per suffix seen in the bounded sample, drawn towards the overall rate.
@@ -104,5 +106,5 @@ def judge(pages: DataFrame, rules: list[Rule], train_rows: int = TRAIN_ROWS, rou
     model = trees.setRawPredictionCol("_raw").setProbabilityCol("_p").fit(vectors(labelled))
     scored = model.transform(vectors(lexical_features(ruled)))
     score = vector_to_array("_p")[1]
-    return scored.select(*kept, "host", "path", rule, F.coalesce(
+    return scored.select(*own, "host", "path", rule, F.coalesce(
         by_rule, F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"), score.alias("block_score"))

@@ -134,6 +134,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if queries.num_rows and block.num_rows:
+            # In the order of ids, equal codes are cut off at the larger id.
+            block = block.sort_by("vec_id")
             x, ids = _matrix(block.column("embedding")), block.column("vec_id").to_numpy()
             q, asking = _matrix(queries.column("embedding")), queries.column("vec_id").to_numpy()
             index = SubstringIndex(coder.codes(x), coder.radius)
