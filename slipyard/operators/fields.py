@@ -30,6 +30,9 @@ NUMBER_PATTERN = (r"(?i)(BL[- ]?\d{4}[-/ ]\d+|BL\d{4,}|N°\s*[A-Z0-9][A-Z0-9/-]*
 DMY_PATTERN = r"\b(\d{2})[/.-](\d{2})[/.-](\d{4})\b"
 ISO_PATTERN = r"\b(\d{4})-(\d{2})-(\d{2})\b"
 
+# The supplier on a line of its own, as printed notes have it: 'Fournisseur : Primeurs Dupont'.
+SUPPLIER_PATTERN = r"(?im)^\s*Fournisseur\s*:[ \t]*(\S[^\r\n]*?)\s*$"
+
 PAGE_TEXT = T.StructType([
     T.StructField("storage_path", T.StringType()),
     T.StructField("text", T.StringType()),
@@ -87,14 +90,15 @@ def _found(c: Column) -> Column:
 
 
 def extract_fields(text: Column) -> list[Column]:
-    """Candidate note number and reception date found in a page's text."""
+    """Candidate note number, reception date and supplier found in a page's text."""
     number = _found(F.regexp_extract(text, NUMBER_PATTERN, 1))
     def date(pattern: str, *groups: int) -> Column:
         # An impossible date, such as 99/99/2024, is none.
         return F.concat_ws("-", *[F.regexp_extract(text, pattern, g) for g in groups]).try_cast("date")
 
     dmy, iso = date(DMY_PATTERN, 3, 2, 1), date(ISO_PATTERN, 1, 2, 3)
-    return [number.alias("found_number"), F.coalesce(dmy, iso).alias("found_date")]
+    return [number.alias("found_number"), F.coalesce(dmy, iso).alias("found_date"),
+            _found(F.regexp_extract(text, SUPPLIER_PATTERN, 1)).alias("found_supplier")]
 
 
 def _norm(c: Column) -> Column:
@@ -104,7 +108,7 @@ def _norm(c: Column) -> Column:
 def note_fields(notes: DataFrame, attachments: DataFrame, texts: DataFrame) -> DataFrame:
     """Per note: what its pages' text says against what was typed.
 
-    The first page (in page order) carrying a number or a date supplies it.
+    The first page (in page order) carrying a number, a date or a supplier supplies it.
     ``status`` is 'no_pages', 'no_text', 'not_found', 'matches' or 'differs'.
     """
     a = attachments.dropDuplicates(["attachment_id"]).select(
@@ -120,24 +124,28 @@ def note_fields(notes: DataFrame, attachments: DataFrame, texts: DataFrame) -> D
                      F.struct("o", "storage_path", "found_number"))).alias("n"),
         F.min(F.when(F.col("found_date").isNotNull(),
                      F.struct("o", "storage_path", "found_date"))).alias("d"),
+        F.min(F.when(F.col("found_supplier").isNotNull(),
+                     F.struct("o", "storage_path", "found_supplier"))).alias("s"),
         F.max(F.contains(F.lower("text"), F.lower("supplier_name"))).alias("supplier_seen"),
     )
     n = notes.select("note_id", "note_number", "supplier_name", "received_on").join(
         per_note, "note_id", "left")
     number = F.col("n.found_number")
     found_date = F.col("d.found_date")
+    supplier = F.col("s.found_supplier")
     number_ok = _norm(number) == _norm(F.col("note_number"))
     date_ok = found_date == F.col("received_on")
     supplier_seen = F.coalesce("supplier_seen", F.lit(False))
     status = (F.when(F.coalesce("pages_read", F.lit(0)) == 0, F.lit("no_pages"))
               .when(F.col("text_pages") == 0, F.lit("no_text"))
-              .when(number.isNull() & found_date.isNull() & ~supplier_seen, F.lit("not_found"))
-              .when(F.coalesce(number_ok, F.lit(True)) & F.coalesce(date_ok, F.lit(True)),
+              .when(number.isNull() & found_date.isNull() & supplier.isNull() & ~supplier_seen, F.lit("not_found"))
+              .when(F.coalesce(number_ok, F.lit(True)) & F.coalesce(date_ok, F.lit(True))
+                    & (supplier.isNull() | supplier_seen),
                     F.lit("matches"))
               .otherwise(F.lit("differs")))
     return n.select(
         "note_id", F.coalesce("pages_read", F.lit(0)).alias("pages_read"),
         F.coalesce("text_pages", F.lit(0)).alias("text_pages"),
         number.alias("found_number"), found_date.alias("found_date"),
-        number_ok.alias("number_matches"), date_ok.alias("date_matches"),
+        supplier.alias("found_supplier"), number_ok.alias("number_matches"), date_ok.alias("date_matches"),
         supplier_seen.alias("supplier_seen"), status.alias("status"))

@@ -25,6 +25,8 @@ def test_typed_fields_are_checked_against_page_text(spark):
         ("n3", "77", "Acme", d, ts),
         ("n4", "88", "Acme", d, ts),
         ("n5", "99", "Acme", d, ts),
+        ("n6", "100", "Acme", d, ts),
+        ("n7", "101", "Société Générale", d, ts),
     ], schemas.NOTES)
     attachments = spark.createDataFrame([
         ("a1", "n1", 0, "/p/n1_0_a1.jpg"),
@@ -33,6 +35,8 @@ def test_typed_fields_are_checked_against_page_text(spark):
         ("a4", "n3", 0, "/p/n3_0_a4.jpg"),
         ("a5", "n5", 0, "/p/n5_0_a5.jpg"),
         ("a6", "n5", 1, "/p/n5_1_a6.jpg"),
+        ("a7", "n6", 0, "/p/n6_0_a7.jpg"),
+        ("a8", "n7", 0, "/p/n7_0_a8.jpg"),
     ], schemas.ATTACHMENTS)
     pages = spark.createDataFrame([
         ("/p/n1_0_a1.jpg", _jpeg_with_comment("Primeurs Dupont - BL 2024/000123 - livré le 12/03/2024")),
@@ -41,6 +45,8 @@ def test_typed_fields_are_checked_against_page_text(spark):
         ("/p/n3_0_a4.jpg", b"\xff\xd8\xff\xd9"),
         ("/p/n5_0_a5.jpg", _jpeg_with_comment("Acme, 99/99/2024")),
         ("/p/n5_1_a6.jpg", _jpeg_with_comment("zone 2")),
+        ("/p/n6_0_a7.jpg", _jpeg_with_comment("Livraison\nFournisseur : Primeurs Dupont \nPommes")),
+        ("/p/n7_0_a8.jpg", _jpeg_with_comment("fournisseur: SOCIÉTÉ GÉNÉRALE")),
     ], "storage_path string, content binary")
     texts = fields.read_page_text(pages)
     got = {r.note_id: r for r in fields.note_fields(notes, attachments, texts).collect()}
@@ -51,7 +57,9 @@ def test_typed_fields_are_checked_against_page_text(spark):
     assert got["n3"].status == "no_text"
     assert got["n4"].status == "no_pages" and got["n4"].pages_read == 0
     # The supplier stands on the first page only, with a date that doesn't exist.
-    assert got["n5"].supplier_seen and got["n5"].found_date is None
+    assert got["n5"].supplier_seen and got["n5"].found_date is None and got["n5"].found_supplier is None
+    assert got["n6"].found_supplier == "Primeurs Dupont" and got["n6"].status == "differs"
+    assert got["n7"].found_supplier == "SOCIÉTÉ GÉNÉRALE" and got["n7"].status == "matches"
 
 
 def test_a_failing_reader_marks_the_page(spark):
