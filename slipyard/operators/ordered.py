@@ -103,14 +103,17 @@ def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     w = Window.partitionBy(*part).orderBy(*ocols)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Later rows are the earlier ones of the reverse order.  A frame that reaches to the end
+    # of the group would be read again for every row.
+    after = (Window.partitionBy(*part).orderBy(*[c.desc() for c in ocols])
+             .rowsBetween(Window.unboundedPreceding, -1))
     local = tmp.select(
         "*",
         *[F.coalesce(F.sum(f"_c{i}").over(before), F.lit(0)).cast("bigint").alias(f"_lc{i}")
           for i in range(len(counts))],
         *[F.last(f"_l{i}", ignorenulls=True).over(before).alias(f"_ll{i}")
           for i in range(len(lasts))],
-        *[F.first(f"_f{i}", ignorenulls=True).over(after).alias(f"_lf{i}")
+        *[F.last(f"_f{i}", ignorenulls=True).over(after).alias(f"_lf{i}")
           for i in range(len(firsts))],
     )
 
@@ -134,14 +137,15 @@ def ordered_scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     wb_before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    wb_after = wb.rowsBetween(1, Window.unboundedFollowing)
+    wb_after = (Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc())
+                .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(
         *[F.col(c).alias(f"_p{i}") for i, c in enumerate(part)],
         *[F.coalesce(F.sum(f"_tc{i}").over(wb_before), F.lit(0)).cast("bigint").alias(f"_cc{i}")
           for i in range(len(counts))],
         *[F.last(f"_bl{i}", ignorenulls=True).over(wb_before)["v"].alias(f"_cl{i}")
           for i in range(len(lasts))],
-        *[F.first(f"_bf{i}", ignorenulls=True).over(wb_after)["v"].alias(f"_cf{i}")
+        *[F.last(f"_bf{i}", ignorenulls=True).over(wb_after)["v"].alias(f"_cf{i}")
           for i in range(len(firsts))],
     )
     # Null keys form a group of their own, as they do in a window.

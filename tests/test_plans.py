@@ -53,3 +53,10 @@ def test_page_bytes_are_not_sorted(spark, job):
     with_bytes = [line for line in plan.splitlines()
                   if re.search(r"(Sort|SortAggregate|Window) ?[\[(]", line) and re.search(r"\bcontent#", line)]
     assert not with_bytes
+
+
+@pytest.mark.parametrize("job", [capture.abandoned_captures])
+def test_replay_never_reads_the_rest_of_a_session_again_for_every_event(spark, job):
+    for blocks in (1, 4):
+        plan = _plan(job(spark, data_dir("sf0.001"), blocks))
+        assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
