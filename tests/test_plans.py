@@ -55,7 +55,7 @@ def test_page_bytes_are_not_sorted(spark, job):
     assert not with_bytes
 
 
-@pytest.mark.parametrize("job", [capture.abandoned_captures])
+@pytest.mark.parametrize("job", [capture.abandoned_captures, capture.assemble_capture_sessions])
 def test_replay_never_reads_the_rest_of_a_session_again_for_every_event(spark, job):
     for blocks in (1, 4):
         plan = _plan(job(spark, data_dir("sf0.001"), blocks))
