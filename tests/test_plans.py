@@ -5,7 +5,9 @@ import re
 import pytest
 
 from conftest import data_dir
+from slipyard.operators import capture as ops
 from slipyard.plans import capture, integrity, pages, reports, search
+from slipyard.sources import tables
 
 
 def _plan(df) -> str:
@@ -55,7 +57,9 @@ def test_page_bytes_are_not_sorted(spark, job):
     assert not with_bytes
 
 
-@pytest.mark.parametrize("job", [capture.abandoned_captures, capture.assemble_capture_sessions])
+@pytest.mark.parametrize("job", [capture.abandoned_captures, capture.assemble_capture_sessions,
+                                 lambda spark, folder, blocks: ops.assemble_submissions(
+                                     tables.scan_capture_log(spark, folder), blocks)])
 def test_replay_never_reads_the_rest_of_a_session_again_for_every_event(spark, job):
     for blocks in (1, 4):
         plan = _plan(job(spark, data_dir("sf0.001"), blocks))
