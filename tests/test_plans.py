@@ -57,7 +57,7 @@ def test_page_bytes_are_not_sorted(spark, job):
     assert not with_bytes
 
 
-@pytest.mark.parametrize("job", [capture.abandoned_captures, capture.assemble_capture_sessions,
+@pytest.mark.parametrize("job", [capture.abandoned_captures, capture.assemble_capture_sessions, capture.capture_session_stats,
                                  lambda spark, folder, blocks: ops.assemble_submissions(
                                      tables.scan_capture_log(spark, folder), blocks)])
 def test_replay_never_reads_the_rest_of_a_session_again_for_every_event(spark, job):
