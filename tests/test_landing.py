@@ -1,6 +1,7 @@
 """The landing stream takes every file in once, whatever its time and however often it restarts."""
 
 import os
+import pickle
 
 import pytest
 
@@ -57,3 +58,14 @@ def test_stream_needs_a_record(spark, tmp_path):
     with pytest.raises(Exception, match="record"):
         spark.readStream.format(landing.FORMAT).load(str(tmp_path)).writeStream.format("noop").option(
             "checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start().awaitTermination()
+
+
+def test_driver_holds_few_bytes_a_file(tmp_path):
+    folder, n = tmp_path / "landing", 1500
+    folder.mkdir()
+    for i in range(n):
+        (folder / f"a-rather-long-name-of-a-page-{i:040}.jpg").touch()
+    reader = landing._StreamReader(str(folder), landing.FILES_PER_PARTITION, str(tmp_path / "record"))
+    parts = reader.partitions({"batch": 0}, reader.latestOffset())
+    assert sum(len(part.files) for part in parts) == n
+    assert len(pickle.dumps((parts, reader.record().taken))) < 60 * n
