@@ -49,7 +49,7 @@ from slipyard.sources.fs import resolve
 SCHEMA = ("file_name string, path string, length bigint, modified_at timestamp, "
           "content binary")
 FORMAT = "slipyard_landing"
-FILES_PER_PARTITION = 64
+FILES_PER_PARTITION = 1024
 BATCHES_PER_RECORD_FILE = 16
 # Files are handed to Spark in batches of at most so many rows or, if they are large, bytes.
 BATCH_ROWS, BATCH_BYTES = 256, 16 << 20

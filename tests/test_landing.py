@@ -69,3 +69,12 @@ def test_driver_holds_few_bytes_a_file(tmp_path):
     parts = reader.partitions({"batch": 0}, reader.latestOffset())
     assert sum(len(part.files) for part in parts) == n
     assert len(pickle.dumps((parts, reader.record().taken))) < 60 * n
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"{i}.jpg").write_bytes(b"x" * (i % 3))
+    landing.register(spark)
+    files = spark.read.format(landing.FORMAT).load(str(tmp_path))
+    assert files.rdd.getNumPartitions() == 1
+    assert {r["file_name"]: r["length"] for r in files.collect()} == {f"{i}.jpg": i % 3 for i in range(600)}
